@@ -1,0 +1,93 @@
+"""Connected components and PageRank as iterated joins, checkpointed in the shared folder."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from faultline.operators.joins import skew_safe_join
+from faultline.workspace import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` to the least node of its component, its ``root``. Roots have no row.
+
+    ``edges`` has the columns ``node`` and ``neighbour``. The algorithm alternates the large-star
+    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    It never adds edges, and a chain needs a number of passes logarithmic in its length.
+    """
+    ends = ("node", "neighbour")
+    links = materialize(
+        edges.where("node != neighbour")
+        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
+        .distinct()
+    )
+    while not _is_forest_of_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links))))
+    return links.withColumnRenamed("neighbour", "root")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+
+
+def _with_least_neighbour(links: DataFrame) -> DataFrame:
+    least = links.groupBy("node").agg(F.min("neighbour").alias("least"))
+    return skew_safe_join(links, least, "node")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every node's greater neighbours to the least of itself and all its neighbours."""
+    upward = _with_least_neighbour(_both_ways(links)).where("neighbour > node")
+    return upward.selectExpr("neighbour AS node", "least(node, least) AS neighbour")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its lesser neighbours to the least of them."""
+    return (
+        _with_least_neighbour(links)
+        .selectExpr("if(neighbour = least, node, neighbour) AS node", "least AS neighbour")
+        .distinct()
+    )
+
+
+def _is_forest_of_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other."""
+    nodes = _both_ways(links).groupBy("node")
+    unsettled = nodes.agg(F.expr("count(*) > 1 AND bool_or(neighbour < node)").alias("unsettled"))
+    return unsettled.where("unsettled").isEmpty()
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """The weighted PageRank ``score`` of each ``node``, within a relative ``tolerance``.
+
+    ``edges`` has ``source``, ``target`` and a positive ``weight``. Nodes without outgoing edges
+    feed all nodes evenly, as the random jump does, so the scores are proportional to the solution
+    of ``x = 1 + damping * inflow(x)``. If one step changes no ``x`` by more than ``e``, every ``x``
+    is within the fraction ``e`` of that solution, which gives a guaranteed stopping rule.
+    """
+    edges = materialize(edges)
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    links = materialize(
+        skew_safe_join(edges, outflow, "source").select(
+            F.col("source").alias("node"), "target", share
+        )
+    )
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    mass = nodes.withColumn("mass", F.lit(1 / (1 - damping)))
+
+    while True:
+        passed = skew_safe_join(links, mass, "node").selectExpr(
+            "target AS node", "share * mass AS inflow", "0D AS before"
+        )
+        step = (
+            passed.unionByName(mass.selectExpr("node", "1D AS inflow", "mass AS before"))
+            .groupBy("node")
+            .agg(F.sum("inflow").alias("mass"), F.sum("before").alias("before"))
+        )
+        progress = Observation()
+        watched = step.observe(progress, F.expr("max(abs(mass - before)) AS change"))
+        mass = materialize(watched.select("node", "mass"))
+        # Scaling the scores to a sum of one can double the error.
+        if (progress.get["change"] or 0) <= tolerance / 2:
+            total = mass.agg(F.sum("mass")).scalar()
+            return mass.select("node", (F.col("mass") / total).alias("score"))
