@@ -6,11 +6,21 @@ from pyspark.sql import functions as F
 # Spellings of "no value" in delivered files.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-_DATE_AND_TIME = r"\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d?:\d\d?)?"
-_FOURTEEN_DIGITS = r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$"
+# Spark knows a year 0 but the calendar doesn't, so both date patterns capture nothing for it.
+_DASHED_TIME = r"0000-\d\d?-\d|(\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d?:\d\d?)?)"
+_COMPACT_TIME = r"^(?:(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)|\d*)$"
 _DECIMAL_NUMBER = r"[+-]?\d*\.?\d+"
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, shielded from later filters. A ``select`` can hold one such column.
+
+    The optimizer pushes a filter down by pasting in the expression behind each column that it
+    tests, so a date range would parse every date three more times. It stops at a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def null_if_missing(field: Column) -> Column:
     """The field, or null if it is one of :data:`MISSING_TOKENS`."""
     return F.when(~field.isin(*MISSING_TOKENS), field)
@@ -26,21 +36,16 @@ def first_number(field: Column | str) -> Column:
     return F.regexp_substr(field, F.lit(_DECIMAL_NUMBER)).cast("double")
 
 
-def _real_time(text: Column) -> Column:
-    """ISO text as a zoneless time; null for impossible dates and for year 0."""
-    return F.when(~text.startswith("0000"), text).try_cast("timestamp_ntz")
-
-
 def compact_time(field: Column | str) -> Column:
     """The time spelled by the field's digits if they form a real ``yyyyMMddHHmmss``, or null."""
-    digits = F.regexp_substr(F.regexp_replace(field, r"\D+", ""), F.lit(_FOURTEEN_DIGITS))
-    return _real_time(F.regexp_replace(digits, _FOURTEEN_DIGITS, "$1-$2-$3 $4:$5:$6"))
+    text = F.regexp_replace(F.regexp_replace(field, r"\D+", ""), _COMPACT_TIME, "$1-$2-$3 $4:$5:$6")
+    return F.nullif(text, F.lit("-- ::")).try_cast("timestamp_ntz")
 
 
 def first_time(field: Column | str) -> Column:
     """The first dashed date in the field with its time of day, or else :func:`compact_time`."""
-    dashed = _real_time(F.regexp_substr(field, F.lit(_DATE_AND_TIME)))
-    return F.coalesce(dashed, compact_time(field))
+    dashed = F.nullif(F.regexp_extract(field, _DASHED_TIME, 1), F.lit(""))
+    return F.coalesce(dashed.try_cast("timestamp_ntz"), compact_time(field))
 
 
 def is_error_level(field: Column | str) -> Column:

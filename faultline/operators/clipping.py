@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.operators.joins import skew_safe_join, without_keys
+from faultline.operators.joins import skew_safe_join, split_by_key_size
 from faultline.workspace import materialize
 
 _RESULT = "n_kept bigint, n_removed bigint, mean double, sd double"
@@ -21,13 +21,9 @@ def sigma_clip(
     """
     if sigmas < 1:
         raise ValueError("A limit below one standard deviation could remove every value")
-    counts = materialize(counts)
-    sizes = counts.groupBy(key).count()
-    large = materialize(sizes.where(F.col("count") > max_values_per_task).select(key))
-    if large.isEmpty():
-        return _clip_in_tasks(counts, key, sigmas)
-    clipped = _clip_in_tasks(without_keys(counts, large), key, sigmas)
-    return clipped.unionByName(_clip_by_passes(skew_safe_join(counts, large, key), key, sigmas))
+    small, large = split_by_key_size(materialize(counts), [key], max_values_per_task)
+    clipped = _clip_in_tasks(small, key, sigmas)
+    return clipped if large is None else clipped.unionByName(_clip_by_passes(large, key, sigmas))
 
 
 def _clip_in_tasks(counts: DataFrame, key: str, sigmas: float) -> DataFrame:

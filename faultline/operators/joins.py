@@ -67,6 +67,20 @@ def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return joined.where(F.col("_unwanted").isNull()).select(*rows.columns)
 
 
+def split_by_key_size(
+    rows: DataFrame, keys: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that have at most ``max_rows`` rows, and those of the others, if any.
+
+    This is the size check that lets an operator finish small keys inside one task.
+    """
+    sizes = rows.groupBy(*keys).count()
+    large_keys = materialize(sizes.where(F.col("count") > max_rows).select(*keys))
+    if large_keys.isEmpty():
+        return rows, None
+    return without_keys(rows, large_keys), skew_safe_join(rows, large_keys, keys)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that exceed one piece's share of the rows, and the pieces each needs.
 

@@ -9,7 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.joins import skew_safe_join, split_by_key_size
 from faultline.operators.ranking import running_totals
+from faultline.workspace import materialize
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -53,3 +55,29 @@ def percentiles(counts: DataFrame, keys: Sequence[str], percents: Mapping[str, i
         step = f"(_{name}_high - _{name}_low) * ({hundredths} % 100 / 100)"
         results.append(F.expr(f"_{name}_low + {step}").alias(name))
     return order_statistics(counts, keys, ranks).select(*keys, "n_values", *results)
+
+
+def medians_with_mad(
+    rows: DataFrame, keys: Sequence[str], value: str, max_rows_per_task: int = 100_000
+) -> DataFrame:
+    """Per key: ``n_values``, their ``median`` and ``mad``, their median distance from it.
+
+    Ranking twice is costly, so keys with at most ``max_rows_per_task`` rows are simply sorted as
+    arrays. Only larger keys are ranked across tasks. Values must not be null.
+    """
+    small, large = split_by_key_size(rows.select(*keys, value), keys, max_rows_per_task)
+    middle = F.expr("sorted[(size(sorted) - 1) div 2] / 2 + sorted[size(sorted) div 2] / 2")
+    results = (
+        small.groupBy(*keys)
+        .agg(F.count("*").alias("n_values"), F.sort_array(F.collect_list(value)).alias("sorted"))
+        .withColumn("median", middle)
+        .withColumn("sorted", F.expr("sort_array(transform(sorted, x -> abs(x - median)))"))
+        .select(*keys, "n_values", "median", middle.alias("mad"))
+    )
+    if large is None:
+        return results
+    counts = materialize(value_counts(large, keys, value))
+    centres = materialize(medians(counts, keys, "median").drop("n_values"))
+    centred = skew_safe_join(counts, centres, keys)
+    distances = centred.withColumn("value", F.expr("abs(value - median)"))
+    return results.unionByName(medians(distances, [*keys, "median"], "mad"))

@@ -22,17 +22,15 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Ordering, count: in
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Ordering, weights: Sequence[str]
 ) -> DataFrame:
-    """For each weight ``w`` add ``w_so_far``, which includes the row, and the key's ``w_total``.
+    """For each weight ``w`` add ``w_so_far``, up to the row and its ties, and ``w_total``.
 
     A plain window would sort each key in one task. Here the rows are cut into ranges of similar
     size, which divides large keys. Totals run within a range, and a key that spans several ranges
-    adds what lies in the others. ``keys`` may be empty; weights must not be null.
+    adds what lies in the others. There may be no ``keys``; keys and weights must not be null.
     """
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
-    piece = F.struct("_range", *keys).alias("_piece")
-
     whole_key = Window.partitionBy(*keys)
     up_to_piece = whole_key.orderBy("_range")
     # A range boundary cuts at most one key, which leaves at most two rows per range.
@@ -40,7 +38,8 @@ def running_totals(
         ranged.groupBy("_range", *keys)
         .agg(*[F.sum(w).alias(w) for w in weights])
         .select(
-            piece,
+            "_range",
+            *keys,
             F.count("*").over(whole_key).alias("_ranges"),
             *[(F.sum(w).over(up_to_piece) - F.col(w)).alias(f"_{w}_before") for w in weights],
             *[F.sum(w).over(whole_key).alias(f"_{w}_total") for w in weights],
@@ -49,18 +48,17 @@ def running_totals(
     )
 
     in_piece = Window.partitionBy(*keys, "_range").orderBy(*order)
-    up_to_row = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = []
     for w in weights:
-        so_far = F.sum(w).over(up_to_row) + F.zeroifnull(f"_{w}_before")
+        so_far = F.sum(w).over(in_piece) + F.zeroifnull(f"_{w}_before")
         total = F.coalesce(f"_{w}_total", F.sum(w).over(whole_piece))
         totals += [so_far.alias(f"{w}_so_far"), total.alias(f"{w}_total")]
-    carried = ranged.select("*", piece).join(F.broadcast(cut_pieces), "_piece", "left")
+    carried = ranged.join(F.broadcast(cut_pieces), ["_range", *keys], "left")
     return carried.select(*rows.columns, *totals)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Ordering) -> DataFrame:
-    """Number all rows of every key from 1 in ``position``, a bigint."""
+    """Number all rows of every key from 1 in ``position``, a bigint. ``order`` has no ties."""
     counted = running_totals(rows.withColumn("_rows", F.lit(1)), keys, order, ["_rows"])
     return counted.select(*rows.columns, F.col("_rows_so_far").alias("position"))

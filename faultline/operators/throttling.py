@@ -2,36 +2,45 @@
 
 from datetime import timedelta
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from faultline.functions.times import MICROSECOND
+from faultline.functions.times import MICROSECOND, time_cell
 
 
 def throttle(instants: DataFrame, key: str, time: str, pause: timedelta) -> DataFrame:
-    """Keep each key's first row, then always the first that is at least ``pause`` later.
+    """Keep each key's first instant, then always the first that is at least ``pause`` later.
 
-    Each choice depends on the one before, so a key is scanned in order. It has at most one row per
-    instant, the scan holds one Arrow batch at a time, and it jumps over each pause by bisection.
+    Each choice depends on the one before. The sorting is nevertheless spread over calendar cells
+    as long as ``pause``. A cell can keep only one instant, so what remains to be done in order is
+    one bisection per cell, on a stream of batches that never holds a whole key.
     """
     pause_micros = pause // MICROSECOND
+    details = [time, *[name for name in instants.columns if name not in (key, time)]]
+    cells = instants.groupBy(key, time_cell(time, pause).alias("_cell")).agg(
+        F.sort_array(F.collect_list(F.struct(*details))).alias("_instants")
+    )
 
     # Nested, so that it travels to the executors whole and they need not import this package.
-    def scan(batches):
+    def choose(batches):
         current, free_at = None, None
         for batch in batches:
-            keys = batch[key].to_numpy(zero_copy_only=False)
-            times = batch[time].cast(pa.int64()).to_numpy()
-            starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1)]
-            kept = []
-            for start, end in zip(starts, [*starts[1:], len(keys)]):
-                if keys[start] != current:
-                    current, free_at = keys[start], times[start]
-                while (row := start + times[start:end].searchsorted(free_at)) < end:
-                    kept.append(row)
-                    free_at = times[row] + pause_micros
-            yield batch.take(pa.array(kept, pa.int64()))
-
-    ordered = instants.repartition(key).sortWithinPartitions(key, time)
-    return ordered.mapInArrow(scan, instants.schema)
+            columns = batch["_instants"].flatten().flatten()
+            times = columns[0].cast(pa.int64()).to_numpy()
+            sizes = batch["_instants"].value_lengths().to_pylist()
+            kept, end = [], 0
+            for name, size in zip(batch[key].to_pylist(), sizes):
+                start, end = end, end + size
+                if name != current:
+                    current, free_at = name, times[start]
+                first_free = start + times[start:end].searchsorted(free_at)
+                if first_free < end:
+                    kept.append(first_free)
+                    free_at = times[first_free] + pause_micros
+            kept = pa.array(kept, pa.int64())
+            keys = batch[key].take(batch["_instants"].value_parent_indices().take(kept))
+            yield pa.record_batch([keys, *[c.take(kept) for c in columns]], [key, *details])
+
+    in_order = cells.repartition(key).sortWithinPartitions(key, "_cell")
+    return in_order.mapInArrow(choose, instants.select(key, *details).schema)

@@ -26,17 +26,16 @@ def _overlapping_slices(rows: DataFrame, time: str, lookback: timedelta) -> Data
 
 
 def trailing_sums(
-    rows: DataFrame, key: str, time: str, weight: str, span: timedelta, name: str
+    instants: DataFrame, key: str, time: str, weight: str, span: timedelta, name: str
 ) -> DataFrame:
-    """Per key and instant t: the summed ``weight`` at t, and as ``name`` that in (t - span, t]."""
-    instants = rows.groupBy(key, time).agg(F.sum(weight).alias(weight))
+    """Add as ``name`` the key's summed ``weight`` after ``time - span`` and up to ``time``."""
     sliced = _overlapping_slices(instants, time, span).withColumn("_micros", epoch_micros(time))
     in_order = Window.partitionBy("_slice", key).orderBy("_micros")
     # Two growing frames take linear time; Spark would add up a sliding frame anew for every row.
     up_to_now = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     expired = in_order.rangeBetween(Window.unboundedPreceding, -(span // MICROSECOND))
     trailing = F.sum(weight).over(up_to_now) - F.coalesce(F.sum(weight).over(expired), F.lit(0))
-    return sliced.withColumn(name, trailing).where("_lent = 0").select(key, time, weight, name)
+    return sliced.withColumn(name, trailing).where("_lent = 0").select(*instants.columns, name)
 
 
 def fill_forward(
@@ -97,6 +96,8 @@ def as_of_join(
 def gaps_between(rows: DataFrame, key: str, time: str) -> DataFrame:
     """One row per key and distinct time: the interval ``gap`` since the one before, or null."""
     instants = rows.select(key, time).distinct().withColumn("_slice", time_cell(time, DAY))
+    # Both kinds of gap read this one shuffle, so the rows are computed once.
+    instants = instants.repartition("_slice", key)
     previous = F.lag(time).over(Window.partitionBy("_slice", key).orderBy(time))
     within_days = instants.select(key, (F.col(time) - previous).alias("gap"))
 

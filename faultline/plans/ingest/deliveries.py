@@ -38,7 +38,7 @@ def read_from_text(database: CatalogDatabase, table: str) -> DataFrame:
 
 def _restored_exports(files: DataFrame, folder: str) -> DataFrame:
     """Restore an archived export and read its files, once for both records and refusals."""
-    path = restore_export_files(files, f"{folder}/files")
+    path = restore_export_files(files, f"{folder}/files", keep_ids=True)
     return materialize(with_archived_file_id(read_whole_files(files.sparkSession, path)))
 
 

@@ -14,7 +14,7 @@ from faultline.plans.fleet import assignments, count_failures, sum_failures
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.archive import delivery_number
 from faultline.sources.dataset import Dataset
-from faultline.workspace import new_folder
+from faultline.workspace import materialize, new_folder
 
 
 def _winning_moves(moves: DataFrame, *keys: str) -> DataFrame:
@@ -68,25 +68,34 @@ def assignment_periods(moves: DataFrame) -> DataFrame:
 def charge_failures(failures: DataFrame, moves: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Monthly failures per machine that the sensor served at the time.
 
-    The stored map decides for failures before a sensor's first move.
+    The stored map decides for failures before a sensor's first move. These are the great majority
+    and need no ordering: their number is what the others leave of the sensor's monthly count.
     """
-    changes = _winning_moves(moves, "sensor_id", "moved_at").selectExpr(
-        "sensor_id", "moved_at AS log_date", "struct(equipment_id) AS move"
+    dated = failures.where("log_date IS NOT NULL").select("sensor_id", "log_date")
+    changes = materialize(
+        _winning_moves(moves, "sensor_id", "moved_at").selectExpr(
+            "sensor_id", "moved_at AS log_date", "struct(equipment_id) AS move"
+        )
     )
-    instants = count_failures(failures.where("log_date IS NOT NULL"), "sensor_id", "log_date")
+    first_moves = changes.groupBy("sensor_id").agg(F.min("log_date").alias("first_move"))
+    after_move = skew_safe_join(dated, first_moves, "sensor_id").where("log_date >= first_move")
+    instants = materialize(count_failures(after_move, "sensor_id", "log_date"))
     located = as_of_join(instants, changes, "sensor_id", "log_date", "move")
-    per_sensor = sum_failures(located, year_month("log_date"), "sensor_id", "move")
-    mapped = skew_safe_join(
-        per_sensor.withColumn("by_move", F.col("move").isNotNull()),
-        assignments(sensor_map).withColumn("by_move", F.lit(False)),
-        ["sensor_id", "by_move"],
-        "left",
-        hot="right",
+    decided = materialize(
+        sum_failures(located, year_month("log_date"), "sensor_id", "move.equipment_id")
+    )
+
+    all_counts = count_failures(dated, year_month("log_date"), "sensor_id")
+    deductions = decided.selectExpr("year_month", "sensor_id", "-failures")
+    rest = sum_failures(all_counts.union(deductions), "year_month", "sensor_id")
+    by_map = skew_safe_join(
+        rest.where("failures > 0"), assignments(sensor_map), "sensor_id", "left", hot="right"
     )
-    machine = F.coalesce("move.equipment_id", "equipment_id").alias("equipment_id")
-    return mapped.groupBy("year_month", machine).agg(
-        F.sum("failures").alias("failures"),
-        F.expr("sum(if(by_move, failures, 0))").alias("decided_by_move"),
+    return (
+        decided.withColumn("decided_by_move", F.col("failures"))
+        .unionByName(by_map.withColumn("decided_by_move", F.lit(0)))
+        .groupBy("year_month", "equipment_id")
+        .agg(*[F.sum(name).alias(name) for name in ("failures", "decided_by_move")])
     )
 
 

@@ -28,11 +28,12 @@ def _group_means(readings: DataFrame, *groups: Column) -> np.ndarray:
 
 def _nearest_mode(centres: np.ndarray, scale: np.ndarray) -> Column:
     """The number, from 1, of the centre nearest to a row's readings."""
-    distances = [
-        " + ".join(f"pow(({r} - {c:.17e}) / {s:.17e}, 2)" for r, c, s in zip(READINGS, centre, scale))
-        for centre in centres
-    ]
-    candidates = F.array(*map(F.expr, distances))
+
+    def distance(centre: np.ndarray) -> Column:
+        axes = zip(READINGS, centre, scale)
+        return F.expr(" + ".join(f"pow(({r} - {c:.17e}) / {s:.17e}, 2)" for r, c, s in axes))
+
+    candidates = F.array(*map(distance, centres))
     return F.array_position(candidates, F.array_min(candidates)).cast("int")
 
 
@@ -86,7 +87,9 @@ def _learn_centres(
         centres = means
 
 
-def find_modes(failures: DataFrame, k: int = 4, tolerance: float = 0.01, seed: int = 0) -> DataFrame:
+def find_modes(
+    failures: DataFrame, k: int = 4, tolerance: float = 0.01, seed: int = 0
+) -> DataFrame:
     """Each distinct pair of in-range readings with its ``failures`` and its nearest mode.
 
     Distances count in standard deviations of each reading. Every centre ends within ``tolerance``

@@ -42,7 +42,7 @@ def _level_features(examples: DataFrame) -> list[str]:
 
 def rate_levels(log_lines: DataFrame, learn_before: date) -> DataFrame:
     """Learn from earlier errors and warnings; give each other line its ``error_probability``."""
-    # Whole units keep the table of distinct examples small and lose nothing that tells levels apart.
+    # Whole units keep the table of distinct examples small, and are fine enough for levels.
     coarse = {name: F.when(in_range(name), F.rint(name)) for name in READINGS}
     is_example = F.col("is_error").isNotNull() & (F.col("log_date") < time_literal(learn_before))
     lines = materialize(

@@ -141,7 +141,8 @@ def predict_next_day_failure(
     histories = materialize(daily_histories(data.failures, data.sensor_map, first_day, last_day))
     is_past = F.col("log_day") < first_day
     path = model_dir or new_folder(spark, "next_day_model")
-    return score_days(histories.where(~is_past), train_failure_model(histories.where(is_past), path))
+    model = train_failure_model(histories.where(is_past), path)
+    return score_days(histories.where(~is_past), model)
 
 
 def forecast_group_failures(

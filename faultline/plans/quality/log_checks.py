@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.fields import (
+    compact_time,
+    computed_once,
+    digits_and_signs,
+    first_number,
+    first_time,
+)
+from faultline.functions.readings import READINGS
 from faultline.operators.joins import skew_safe_join
 from faultline.operators.ranking import with_position
 from faultline.schemas import FAILURE, LOG_FIELDS
-from faultline.sinks.layout import Screened, is_overlong, screen
+from faultline.sinks.layout import Screened, is_overlong
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset
-from faultline.sources.failure_log import (
-    clean_lines,
-    cleaned_columns,
-    scrubbed_columns,
-    split_fields,
-)
+from faultline.sources.failure_log import clean_lines, split_fields
 from faultline.workspace import materialize, new_folder, run_together
 
 # A whole run of letters and digits with a digit in it. It never backtracks, even on long dumps.
@@ -31,8 +34,12 @@ def validate_lines(log_lines: DataFrame) -> Screened:
         .when(no_sensor | is_overlong("sensor_id"), "bad_sensor")
         .when(F.expr("temperature IS NULL OR vibration IS NULL"), "bad_reading")
     )
-    accepted, faulty = screen(clean_lines(log_lines, ["file_id", "line_no", "line_text"]), reason)
-    return Screened(accepted.drop("line_text"), faulty.drop(*FAILURE.names))
+    cleaned = clean_lines(log_lines, ["file_id", "line_no", "line_text"])
+    judged = cleaned.withColumn("reason", computed_once(reason))
+    return Screened(
+        accepted=judged.where("reason IS NULL").drop("line_text", "reason"),
+        rejected=judged.where("reason IS NOT NULL").drop(*FAILURE.names),
+    )
 
 
 def quarantine(log_lines: DataFrame, accepted: VersionedTable, faulty: VersionedTable) -> None:
@@ -97,7 +104,7 @@ def cleaning_differences(log_lines: DataFrame) -> DataFrame:
     """For the date and each reading, count the lines by how the two cleanings compare."""
 
     def outcome(name: str) -> Column:
-        corrected, legacy = F.col(f"corrected.{name}"), F.col(f"legacy.{name}")
+        corrected, legacy = F.col(name), F.col(f"legacy_{name}")
         comparison = (
             F.when(corrected.isNull() & legacy.isNull(), "both_missing")
             .when(corrected.isNull(), "only_as_written")
@@ -107,12 +114,15 @@ def cleaning_differences(log_lines: DataFrame) -> DataFrame:
         )
         return comparison.alias(name)
 
-    compared = ["log_date", "temperature", "vibration"]
-    # Scrubbed readings hold only digits and signs, so they cast exactly if they are integers.
-    legacy = F.struct(*scrubbed_columns()).try_cast(FAILURE)
+    values = {"log_date": first_time("log_date"), "legacy_log_date": compact_time("log_date")}
+    for name in READINGS:
+        values[name] = first_number(name)
+        # Scrubbed text holds only digits and signs, so it casts exactly if it is an integer.
+        values[f"legacy_{name}"] = F.nullif(digits_and_signs(name), F.lit("")).try_cast("double")
+    compared = ["log_date", *READINGS]
     return (
         split_fields(log_lines)
-        .select(F.struct(*cleaned_columns()).alias("corrected"), legacy.alias("legacy"))
+        .withColumns(values)
         .groupBy(*map(outcome, compared))
         .count()
         .unpivot("count", compared, "column_name", "outcome")

@@ -1,7 +1,8 @@
 WITH steps AS (
     SELECT year_month, 'stored' AS step FROM {{dated_failures}}
     UNION ALL
-    SELECT year_month, 'mapped' FROM {{dated_failures}} LEFT JOIN equipment_sensors USING (sensor_id)
+    SELECT year_month, 'mapped'
+    FROM {{dated_failures}} LEFT JOIN equipment_sensors USING (sensor_id)
     UNION ALL
     SELECT year_month, CASE WHEN NOT is_mapped THEN 'unmapped'
                             WHEN equipment_id IS NULL THEN 'unknown' ELSE 'attributed' END

@@ -78,18 +78,14 @@ def monthly_drift(tables: FleetTables) -> DataFrame:
     dated = tables.failures.where("log_date IS NOT NULL")
     readings = _group_readings(dated.select("sensor_id", year_month("log_date"), *READINGS), tables)
     # Each value takes part in two comparisons: that of its own month and that of the next.
-    month, one, none = F.col("year_month"), F.lit(1), F.lit(0)
-    sides = F.stack(F.lit(2), month, one, none, month_after(month), none, one)
-    counts = (
-        readings.select(
-            "group_name", "reading", "reading_value", sides.alias("year_month", "now", "before")
-        )
-        .groupBy(*keys, "reading_value")
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    month, n, none = F.col("year_month"), F.col("n"), F.lit(0).cast("long")
+    sides = F.stack(F.lit(2), month, n, none, month_after(month), none, n)
+    counts = value_counts(readings, keys, "reading_value").select(
+        "group_name", "reading", "value", sides.alias("year_month", "now", "before")
     )
     difference = F.expr("abs(now_so_far / now_total - before_so_far / before_total)")
     return (
-        running_totals(counts, keys, ["reading_value"], ["now", "before"])
+        running_totals(counts, keys, ["value"], ["now", "before"])
         .where("now_total > 0 AND before_total > 0")
         .groupBy(*keys)
         .agg(

@@ -9,7 +9,7 @@ from faultline.functions.readings import READINGS, each_reading, in_range, is_us
 from faultline.functions.times import time_literal
 from faultline.operators.clipping import sigma_clip
 from faultline.operators.joins import skew_safe_join
-from faultline.operators.quantiles import medians, value_counts
+from faultline.operators.quantiles import medians_with_mad, value_counts
 from faultline.plans.fleet import assignments
 from faultline.plans.readings.distributions import machine_statistics
 from faultline.schemas import FAILURE
@@ -31,19 +31,14 @@ def find_outliers(failures: DataFrame, limit: float = 3.5, min_values: int = 20)
         .select("sensor_id", "log_date", each_reading())
         .where(is_usable("reading_value"))
     )
-    centres = materialize(
-        medians(value_counts(readings, series, "reading_value"), series, "median_value")
-        .where(F.col("n_values") >= min_values)
-        .drop("n_values")
+    norms = materialize(
+        medians_with_mad(readings, series, "reading_value")
+        .where((F.col("n_values") >= min_values) & (F.col("mad") > 0))
+        .selectExpr(*series, "median AS median_value", "mad")
     )
     offset = F.col("reading_value") - F.col("median_value")
-    distances = skew_safe_join(readings, centres, series).withColumn("distance", F.abs(offset))
-    centred = [*series, "median_value"]
-    scales = materialize(
-        medians(value_counts(distances, centred, "distance"), centred, "mad").where("mad > 0")
-    )
     return (
-        skew_safe_join(readings, scales, series)
+        skew_safe_join(readings, norms, series)
         .withColumn("score", _MAD_TO_SIGMA * offset / F.col("mad"))
         .where(F.abs("score") > limit)
         .select("sensor_id", "log_date", "reading", "reading_value", "median_value", "score")

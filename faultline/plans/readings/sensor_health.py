@@ -20,6 +20,7 @@ from faultline.operators.timelines import equal_runs, fill_forward
 from faultline.plans.fleet import attributable
 from faultline.schemas import FAILURE
 from faultline.sources.dataset import Dataset
+from faultline.workspace import materialize
 
 _INSTANT = ("sensor_id", "log_date")
 
@@ -72,15 +73,24 @@ def temperature_slopes(failures: DataFrame, min_rows: int = 10) -> DataFrame:
 def find_stuck_periods(failures: DataFrame, min_reports: int = 5) -> DataFrame:
     """Runs of a sensor's consecutive distinct reports that have exactly the same readings.
 
-    Reports of one instant are ordered by their readings. Only the least and the greatest of them
-    can belong to a longer run, so an instant is cut down to those two.
+    A run can lie only where some pair of readings occurs ``min_reports`` times, so only those
+    stretches are put in order. Reports of one instant are ordered by their readings; just the least
+    and the greatest of them can belong to a longer run, and the instant is folded to those two.
     """
     if min_reports < 2:
         raise ValueError("A run needs at least two reports")
+    complete = attributable(failures).where(is_usable("temperature") & is_usable("vibration"))
+    stretches = materialize(
+        complete.groupBy("sensor_id", *READINGS)
+        .agg(F.count("*").alias("n"), F.min("log_date").alias("t0"), F.max("log_date").alias("t1"))
+        .where(F.col("n") >= min_reports)
+        .groupBy("sensor_id")
+        .agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"))
+    )
     pair = F.struct(*READINGS)
     reports = (
-        attributable(failures)
-        .where(is_usable("temperature") & is_usable("vibration"))
+        skew_safe_join(complete.select(*FAILURE.names), stretches, "sensor_id")
+        .where("log_date BETWEEN t0 AND t1")
         .groupBy(*_INSTANT)
         .agg(F.min(pair).alias("low"), F.max(pair).alias("high"))
         .selectExpr(*_INSTANT, "inline(if(low = high, array(low), array(low, high)))")

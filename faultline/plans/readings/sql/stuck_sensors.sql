@@ -5,7 +5,8 @@ WITH reports AS (
       AND isfinite(temperature) AND isfinite(vibration)
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY log_date, temperature, vibration)
-        - row_number() OVER (PARTITION BY sensor_id, temperature, vibration ORDER BY log_date) AS run
+        - row_number() OVER (PARTITION BY sensor_id, temperature, vibration ORDER BY log_date)
+        AS run
     FROM reports
 )
 SELECT sensor_id, min(log_date) AS started_at, max(log_date) AS ended_at, count(*) AS n_reports,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.times import time_cell
-from faultline.operators.graphs import connected_components, page_rank
+from faultline.operators.components import connected_components
 from faultline.operators.joins import skew_safe_join
+from faultline.operators.pagerank import page_rank
 from faultline.plans.fleet import assignments, attributable
 from faultline.sources.dataset import Dataset
 from faultline.workspace import materialize

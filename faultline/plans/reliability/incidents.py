@@ -10,7 +10,7 @@ from faultline.functions.times import HOUR, epoch_micros
 from faultline.operators.joins import skew_safe_join
 from faultline.operators.sessions import cell_spans, link_spans
 from faultline.operators.timelines import trailing_sums
-from faultline.plans.fleet import attributable, machine_days, on_machines
+from faultline.plans.fleet import attributable, count_failures, machine_days, on_machines
 from faultline.sources.dataset import Dataset
 from faultline.workspace import materialize
 
@@ -37,17 +37,19 @@ def find_incidents(
     """One row per stretch of a machine's failures that no pause longer than ``gap`` interrupts."""
     spans = materialize(_sensor_spans(failures, sensor_map, gap))
     starts = _linked_cells(spans, gap).select("equipment_id", "cell", "session_start")
+    extent = F.max("ended_at").alias("ended_at"), F.sum("failures").alias("failures")
+    hottest = F.max("max_temperature").alias("max_temperature")
     return (
         skew_safe_join(spans, starts, ["equipment_id", "cell"])
-        .groupBy("equipment_id", "session_start")
+        .groupBy("equipment_id", "session_start", "sensor_id")
+        .agg(F.expr("min(started_at) = session_start AS is_first"), *extent, hottest)
+        .groupBy("equipment_id", F.col("session_start").alias("started_at"))
         .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("failures").alias("failures"),
-            F.count_distinct("sensor_id").alias("sensors"),
-            F.min_by("sensor_id", F.struct("started_at", "sensor_id")).alias("first_sensor_id"),
-            F.max("max_temperature").alias("max_temperature"),
+            *extent,
+            F.count("*").alias("sensors"),
+            F.min(F.when(F.col("is_first"), F.col("sensor_id"))).alias("first_sensor_id"),
+            hottest,
         )
-        .withColumnRenamed("session_start", "started_at")
     )
 
 
@@ -83,8 +85,8 @@ def find_streaks(failures: DataFrame, sensor_map: DataFrame, min_days: int = 3)
 
 def find_peaks(failures: DataFrame, span: timedelta = HOUR) -> DataFrame:
     """Each sensor's most failures within any ``span``, and when that was first reached."""
-    events = attributable(failures).withColumn("failures", F.lit(1))
-    counted = trailing_sums(events, "sensor_id", "log_date", "failures", span, "recent")
+    instants = count_failures(attributable(failures), "sensor_id", "log_date")
+    counted = trailing_sums(instants, "sensor_id", "log_date", "failures", span, "recent")
     return counted.groupBy("sensor_id").agg(
         F.max("recent").alias("peak_failures"),
         F.max_by("log_date", F.struct("recent", -epoch_micros("log_date"))).alias("peak_end"),

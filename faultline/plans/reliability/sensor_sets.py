@@ -22,9 +22,7 @@ def _frequent(occurrences: DataFrame, size: int, min_hours: int) -> DataFrame:
 def _extend(occurrences: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
     """Occurrences of sets one larger: two frequent sets that differ in their last sensor only."""
     *prefix, last, added = _MEMBERS[: size + 1]
-    kept = materialize(
-        occurrences.join(frequent, ["equipment_id", *prefix, last], "left_semi")
-    )
+    kept = materialize(occurrences.join(frequent, ["equipment_id", *prefix, last], "left_semi"))
     partners = kept.withColumnRenamed(last, added)
     joined = skew_safe_join(kept, partners, ["equipment_id", "hour", *prefix])
     return joined.where(F.col(last) < F.col(added))

@@ -8,6 +8,7 @@ WITH RECURSIVE links AS (
 ), members AS (
     SELECT equipment_id, min(reached) AS cluster_id, count(*) AS machines FROM reach GROUP BY ALL
 )
-SELECT *, (SELECT count(DISTINCT sensor_id) FROM members o JOIN equipment_sensors USING (equipment_id)
+SELECT *, (SELECT count(DISTINCT sensor_id)
+           FROM members o JOIN equipment_sensors USING (equipment_id)
            WHERE o.cluster_id = m.cluster_id) AS sensors
 FROM members m

@@ -7,6 +7,7 @@ follows the calendar and not the number of failures.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.fields import computed_once
 from faultline.functions.months import month_before, year_month
 from faultline.plans.fleet import (
     attributable,
@@ -63,7 +64,9 @@ def level_mix(log_lines: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Each machine's monthly log lines, split into errors, warnings and other levels."""
     levels = {"errors": "is_error", "warnings": "NOT is_error", "other_levels": "is_error IS NULL"}
     per_sensor = (
-        attributable(clean_lines_with_level(log_lines))
+        clean_lines_with_level(log_lines)
+        .where("log_date IS NOT NULL")
+        .withColumn("sensor_id", computed_once(F.col("sensor_id")))
         .groupBy("sensor_id", year_month("log_date"))
         .agg(*[F.count_if(F.expr(test)).alias(name) for name, test in levels.items()])
     )

@@ -29,13 +29,15 @@ PartitionValue = int | bool | None
 
 
 class VersionedTable:
-    """The table at ``path``, optionally divided by one integer or boolean column."""
+    """The table at ``path``. A new one can be divided by one integer or boolean column."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.path = path
-        self.partition_by = partition_by
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.partition_by = self._manifest().get("partition_by", partition_by)
+        if partition_by not in (None, self.partition_by):
+            raise ValueError(f"The table at {path} is not divided by {partition_by}")
 
     @property
     def exists(self) -> bool:
@@ -99,6 +101,19 @@ class VersionedTable:
             merged = combine(self.read(touched).unionByName(changes))
             self.replace_partitions(merged, touched, progress)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or abandoned rows, for a clean-up while no job uses the table."""
+        in_use = set(self._manifest().get("folders", []))
+        written = [name for version in self._versions() for name in self._folders_of(version)]
+        return [f"{self.path}/{name}" for name in written if name not in in_use]
+
+    def _folders_of(self, version: int) -> list[str]:
+        root = f"{_VERSION}{version}"
+        if self.partition_by is None:
+            return [root]
+        names = self._folder.children(root)
+        return [f"{root}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+
     def _in_partitions(self, partitions: Iterable[PartitionValue]) -> Callable[[str], bool]:
         """A test for the folders that hold the given partitions."""
         if self.partition_by is None:
@@ -126,16 +141,12 @@ class VersionedTable:
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table at {self.path}")
 
-        version = f"{_VERSION}{max(self._versions(), default=0) + 1}"
-        rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
-        written = [version]
-        if self.partition_by is not None:
-            names = self._folder.children(version)
-            written = [f"{version}/{n}" for n in names if n.startswith(f"{self.partition_by}=")]
-
+        version = max(self._versions(), default=0) + 1
+        rows.write.parquet(f"{self.path}/{_VERSION}{version}", partitionBy=self.partition_by)
         manifest = {
             "schema": schema.jsonValue(),
-            "folders": kept + written,
+            "partition_by": self.partition_by,
+            "folders": kept + self._folders_of(version),
             "progress": before.get("progress") if progress is None else progress,
         }
-        self._folder.publish_text(f"{version}/{_MANIFEST}", json.dumps(manifest))
+        self._folder.publish_text(f"{_VERSION}{version}/{_MANIFEST}", json.dumps(manifest))

@@ -18,15 +18,21 @@ def restore_log_files(log_lines: DataFrame, folder: str) -> str:
     return folder
 
 
-def restore_export_files(files: DataFrame, folder: str) -> str:
-    """Write each archived export to its own file below the new ``folder`` and return it."""
-    by_file = files.select("file_id", "file_text").write.partitionBy("file_id")
-    by_file.text(folder, lineSep="\r\n")
+def restore_export_files(files: DataFrame, folder: str, keep_ids: bool = False) -> str:
+    """Write each archived export to its own file below the new ``folder`` and return it.
+
+    ``keep_ids`` puts each file in a subfolder named after its id, which makes listing slower.
+    """
+    # The work is in creating files, not in their bytes, so even a small table needs all cores.
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    subfolders = ["file_id"] if keep_ids else []
+    writer = spread.select(*subfolders, "file_text").write.partitionBy(*subfolders)
+    writer.option("maxRecordsPerFile", 1).text(folder, lineSep="\r\n")
     return folder
 
 
 def with_archived_file_id(rows: DataFrame) -> DataFrame:
-    """Turn a ``file_id`` that is the path of a restored export back into the archive's number."""
+    """Turn a ``file_id`` that is a path made with ``keep_ids`` back into the archive's id."""
     number = F.regexp_extract("file_id", r"file_id=(-?\d+)/[^/]*$", 1).cast("long")
     return rows.withColumn("file_id", number)
 

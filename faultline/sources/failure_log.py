@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.fields import (
     compact_time,
+    computed_once,
     digits_and_signs,
     first_number,
     first_time,
@@ -40,33 +41,28 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return split_fields(read_lines(spark, path))
 
 
-def cleaned_columns() -> list[Column]:
-    """A typed failure, from the text fields. What can't be read becomes null."""
+def _cleaned_columns() -> list[Column]:
     return [
-        first_time("log_date").alias("log_date"),
+        computed_once(first_time("log_date")).alias("log_date"),
         digits_and_signs("sensor_id").alias("sensor_id"),
         first_number("temperature").alias("temperature"),
         first_number("vibration").alias("vibration"),
     ]
 
 
-def scrubbed_columns() -> list[Column]:
-    """A failure under the legacy scrub, which turns the reading ``18.40`` into the text ``1840``."""
-    texts = [digits_and_signs(c).alias(c) for c in ("sensor_id", "temperature", "vibration")]
-    return [compact_time("log_date").alias("log_date"), *texts]
-
-
 def clean_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One typed failure per line that isn't blank, whatever its level."""
-    return split_fields(lines, keep).select(*keep, *cleaned_columns())
+    """One typed failure per line that isn't blank, whatever its level. Bad fields give null."""
+    return split_fields(lines, keep).select(*keep, *_cleaned_columns())
 
 
 def clean_lines_with_level(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """:func:`clean_lines` plus ``is_error``: true for errors, false for warnings, else null."""
     level = is_error_level("error").alias("is_error")
-    return split_fields(lines, keep).select(*keep, *cleaned_columns(), level)
+    return split_fields(lines, keep).select(*keep, *_cleaned_columns(), level)
 
 
 def scrub_lines(lines: DataFrame) -> DataFrame:
-    """One failure per line that isn't blank, under the legacy scrub."""
-    return split_fields(lines).select(*scrubbed_columns())
+    """Failures under the legacy scrub, which turns the reading ``18.40`` into the text ``1840``."""
+    texts = [digits_and_signs(c).alias(c) for c in ("sensor_id", "temperature", "vibration")]
+    log_date = computed_once(compact_time("log_date")).alias("log_date")
+    return split_fields(lines).select(log_date, *texts)

@@ -2,18 +2,21 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from faultline import schemas
+from faultline.sinks.versioned import VersionedTable
 
 TABLES = {
     "log_lines": schemas.LOG_LINES,
@@ -70,6 +73,37 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def _stopping(table: VersionedTable, commit_first: bool) -> Iterator[None]:
+    publish = table._folder.publish_text
+
+    def stop(*arguments: str) -> None:
+        if commit_first:
+            publish(*arguments)
+        raise InterruptedError("simulated stop")
+
+    with patch.object(table._folder, "publish_text", stop):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
+
+
+def stopping_before_commit(table: VersionedTable) -> AbstractContextManager[None]:
+    """Expect the block to die when it has written to ``table`` but not yet made that count."""
+    return _stopping(table, commit_first=False)
+
+
+def stopping_after_commit(table: VersionedTable) -> AbstractContextManager[None]:
+    """Expect the block to die right after its next change to ``table`` has taken effect."""
+    return _stopping(table, commit_first=True)
+
+
+def by_key(pairs: Iterable[tuple]) -> dict[object, list]:
+    groups = {}
+    for key, value in pairs:
+        groups.setdefault(key, []).append(value)
+    return groups
+
+
 def run_duckdb(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, as names and Spark types, and the rows of a statement on a data folder."""
     with duckdb.connect() as connection:
@@ -93,7 +127,8 @@ def _sort_key(row: tuple) -> tuple:
 def _same(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=1e-9)
+        near_zero = min(tolerance, 1e-9)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=near_zero)
     return left == right
 
 
