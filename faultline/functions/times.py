@@ -45,11 +45,6 @@ def epoch_micros(time: Column | str) -> Column:
     return whole_units(_column(time) - time_literal(_EPOCH), MICROSECOND)
 
 
-def from_epoch_micros(micros: Column | str) -> Column:
-    """The inverse of :func:`epoch_micros`."""
-    return time_literal(_EPOCH) + F.lit(MICROSECOND) * _column(micros)
-
-
 def time_cell(time: Column | str, width: timedelta) -> Column:
     """The number of the cell that holds ``time`` when the calendar is cut every ``width``."""
     return whole_units(_column(time) - time_literal(date.min), width)

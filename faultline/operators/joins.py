@@ -34,7 +34,9 @@ def skew_safe_join(
 
     ``hot`` names the side on which a key can have any number of rows. If an input is small enough,
     Spark broadcasts it and no key is gathered anywhere. Otherwise one counting pass finds the hot
-    keys; their rows are salted, and only their partners on the other side are replicated.
+    keys; their rows are salted, and only their partners on the other side are replicated. The salt
+    is a hash of the row, so materialize a hot side whose values a retry could change, such as
+    floating-point sums.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):

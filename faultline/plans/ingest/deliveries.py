@@ -14,7 +14,7 @@ from faultline.sources.equipment_list import parse_equipment_lists
 from faultline.sources.failure_log import clean_lines, read_log_files, scrub_lines
 from faultline.sources.files import read_whole_files
 from faultline.sources.sensor_map import parse_sensor_maps
-from faultline.workspace import materialize, new_folder
+from faultline.workspace import new_folder
 
 
 def store_as_text(
@@ -37,9 +37,8 @@ def read_from_text(database: CatalogDatabase, table: str) -> DataFrame:
 
 
 def _restored_exports(files: DataFrame, folder: str) -> DataFrame:
-    """Restore an archived export and read its files, once for both records and refusals."""
     path = restore_export_files(files, f"{folder}/files", keep_ids=True)
-    return materialize(with_archived_file_id(read_whole_files(files.sparkSession, path)))
+    return with_archived_file_id(read_whole_files(files.sparkSession, path))
 
 
 def read_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:

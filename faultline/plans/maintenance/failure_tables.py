@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultline.functions.months import DEFAULT_MONTH, Month, year_month
 from faultline.functions.readings import READINGS, nan_to_null, usable
 from faultline.functions.times import day_of, time_literal
-from faultline.operators.joins import skew_safe_join, without_keys
+from faultline.operators.joins import skew_safe_join
 from faultline.plans.fleet import attributable
 from faultline.schemas import FAILURE
 from faultline.sinks.versioned import VersionedTable
@@ -45,23 +45,30 @@ class IncrementalLog:
         self.rows = VersionedTable(spark, f"{folder}/rows", partition_by="load_run")
         self.ledger = VersionedTable(spark, f"{folder}/ledger")
 
-    def load(self, offered_lines: DataFrame, run: int) -> None:
-        """Load the offered files that the ledger lacks. Runs are numbered upward from 1.
+    def load(self, log_lines: DataFrame, run: int, arrived_before: date | None = None) -> None:
+        """Load the files that the ledger lacks. Runs are numbered upward from 1.
 
         The ledger is written last and completes the run. Rows that a stopped run has left are
         replaced by the next one, and repeating a completed run does nothing.
         """
         if self.ledger.has_reached(run):
             return
-        lines = offered_lines.select("file_id", "line_text")
+        files = log_lines.groupBy("file_id").agg(
+            F.count("*").alias("n_lines"), F.min("received_at").alias("arrived_at")
+        )
+        if arrived_before is not None:
+            files = files.where(F.col("arrived_at") < time_literal(arrived_before))
         if self.ledger.exists:
-            lines = without_keys(lines, self.ledger.read().select("file_id"))
-        lines = lines.withColumn("load_run", F.lit(run))
+            files = files.join(self.ledger.read(), "file_id", "left_anti")
+        files = materialize(files.select("file_id", F.lit(run).alias("load_run"), "n_lines"))
 
+        # New files mostly have the highest ids, so this range lets the scan skip the old text.
+        id_range = files.agg(F.min("file_id"), F.max("file_id")).first()
+        texts = log_lines.where(F.col("file_id").between(*id_range)).select("file_id", "line_text")
+        lines = skew_safe_join(texts, files, "file_id")
         stopped_run = {self.rows.progress} - {self.ledger.progress}
         self.rows.replace_partitions(clean_lines(lines, ["file_id", "load_run"]), stopped_run, run)
 
-        files = lines.groupBy("file_id", "load_run").agg(F.count("*").alias("n_lines"))
         loaded = (
             self.rows.read([run])
             .groupBy("file_id")
@@ -153,10 +160,8 @@ def incremental_log_load(
     """
     lines = Dataset(spark, data_dir).log_lines
     log = IncrementalLog(spark, new_folder(spark, "incremental_log"))
-    for run, day in enumerate(earlier_runs, start=1):
-        arrived = lines.where(F.col("received_at") < time_literal(day)).select("file_id").distinct()
-        log.load(skew_safe_join(lines, arrived, "file_id"), run)
-    log.load(lines, len(earlier_runs) + 1)
+    for run, day in enumerate([*earlier_runs, None], start=1):
+        log.load(lines, run, arrived_before=day)
     return log.ledger.read()
 
 

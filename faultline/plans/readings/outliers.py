@@ -28,7 +28,7 @@ def find_outliers(failures: DataFrame, limit: float = 3.5, min_values: int = 20)
     series = ["sensor_id", "reading"]
     readings = (
         failures.where("sensor_id IS NOT NULL")
-        .select("sensor_id", "log_date", each_reading())
+        .select("sensor_id", each_reading())
         .where(is_usable("reading_value"))
     )
     norms = materialize(
@@ -36,9 +36,12 @@ def find_outliers(failures: DataFrame, limit: float = 3.5, min_values: int = 20)
         .where((F.col("n_values") >= min_values) & (F.col("mad") > 0))
         .selectExpr(*series, "median AS median_value", "mad")
     )
+    own_value = F.expr("if(reading = 'temperature', temperature, vibration)")
     offset = F.col("reading_value") - F.col("median_value")
     return (
-        skew_safe_join(readings, norms, series)
+        skew_safe_join(failures.select(*FAILURE.names), norms, "sensor_id")
+        .withColumn("reading_value", own_value)
+        .where(is_usable("reading_value"))
         .withColumn("score", _MAD_TO_SIGMA * offset / F.col("mad"))
         .where(F.abs("score") > limit)
         .select("sensor_id", "log_date", "reading", "reading_value", "median_value", "score")

@@ -9,7 +9,7 @@ from faultline.functions.times import time_cell
 from faultline.operators.components import connected_components
 from faultline.operators.joins import skew_safe_join
 from faultline.operators.pagerank import page_rank
-from faultline.plans.fleet import assignments, attributable
+from faultline.plans.fleet import assignments, attributable, mapped_machines
 from faultline.sources.dataset import Dataset
 from faultline.workspace import materialize
 
@@ -49,13 +49,31 @@ def cluster_machines(sensor_map: DataFrame) -> DataFrame:
     )
 
 
-def _coupled_machines(pairs: DataFrame) -> DataFrame:
-    """Every ``leader_id`` and ``follower_id`` that share a sensor, in both directions."""
-    shared = pairs.where("is_shared")
-    leaders = shared.selectExpr("sensor_id", "equipment_id AS leader_id")
-    followers = shared.selectExpr("sensor_id", "equipment_id AS follower_id")
-    couples = skew_safe_join(leaders, followers, "sensor_id").where("leader_id != follower_id")
-    return materialize(couples.select("leader_id", "follower_id").distinct())
+def _couples(members: DataFrame, *keys: str) -> DataFrame:
+    """Each ``leader_id`` and ``follower_id`` whose rows agree on a sensor and on ``keys``."""
+    leaders = members.withColumnRenamed("equipment_id", "leader_id")
+    followers = members.withColumnRenamed("equipment_id", "follower_id")
+    joined = skew_safe_join(leaders, followers, ["sensor_id", *keys])
+    return joined.where("leader_id != follower_id").drop("sensor_id").distinct()
+
+
+def _encounters(shared: DataFrame, activity: DataFrame, active_cells: DataFrame) -> DataFrame:
+    """Coupled machines with each ``cell`` in which both may be active.
+
+    Listing every cell of a machine for every partner would multiply the work by the size of the
+    largest hub. Instead machines meet through their shared sensor, in the cells where they are
+    active. The sensor's busiest machine isn't listed at all, but simply assumed to be there.
+    """
+    busiest = (
+        skew_safe_join(shared, activity, "equipment_id")
+        .groupBy("sensor_id")
+        .agg(F.expr("max_by(equipment_id, (n_times, equipment_id)) AS busiest"))
+    )
+    others = skew_safe_join(shared, busiest, "sensor_id").where("equipment_id != busiest")
+    present = skew_safe_join(materialize(others), active_cells, "equipment_id").select(
+        "sensor_id", "cell", F.explode(F.array("equipment_id", "busiest")).alias("equipment_id")
+    )
+    return _couples(materialize(present.distinct()), "cell")
 
 
 def measure_cascades(
@@ -68,40 +86,41 @@ def measure_cascades(
     machine's last time in its cell is later, or its first time in the next cell is soon enough.
     """
     pairs = _with_sharing(sensor_map)
-    couples = _coupled_machines(pairs)
-    coupled = couples.selectExpr("leader_id AS equipment_id").distinct()
+    shared = pairs.where("is_shared").select("sensor_id", "equipment_id")
     own_sensors = materialize(
-        skew_safe_join(pairs.where("NOT is_shared"), coupled, "equipment_id").selectExpr(
-            "sensor_id", "equipment_id AS leader_id"
-        )
+        skew_safe_join(pairs.where("NOT is_shared"), mapped_machines(shared), "equipment_id")
     )
     events = attributable(failures).select("sensor_id", "log_date")
     times = materialize(
         skew_safe_join(events, own_sensors, "sensor_id")
-        .select("leader_id", "log_date")
+        .select("equipment_id", "log_date", time_cell("log_date", within).alias("cell"))
         .distinct()
-        .withColumn("cell", time_cell("log_date", within))
     )
-
+    activity = times.groupBy("equipment_id").agg(F.count("*").alias("n_times"))
     replies = (
         times.selectExpr(
-            "leader_id AS follower_id",
+            "equipment_id",
             "stack(2, cell, log_date, NULL, cell - 1, NULL, log_date) AS (cell, here, next)",
         )
-        .groupBy("follower_id", "cell")
+        .groupBy("equipment_id", "cell")
         .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
     )
-    offered = skew_safe_join(couples, replies, "follower_id")
+    encounters = _encounters(shared, activity, replies.select("equipment_id", "cell"))
+
+    def as_role(rows: DataFrame, role: str) -> DataFrame:
+        return rows.withColumnRenamed("equipment_id", role)
+
+    offered = skew_safe_join(encounters, as_role(replies, "follower_id"), ["follower_id", "cell"])
     time = F.col("log_date")
     followed = (
-        skew_safe_join(times, offered, ["leader_id", "cell"])
+        skew_safe_join(as_role(times, "leader_id"), offered, ["leader_id", "cell"])
         .where((F.col("last_here") > time) | (F.col("first_next") <= time + within))
         .groupBy("leader_id", "follower_id")
         .agg(F.count("*").alias("followed"))
     )
-    leader_times = times.groupBy("leader_id").agg(F.count("*").alias("leader_times"))
+    leader_times = activity.toDF("leader_id", "leader_times")
     return (
-        skew_safe_join(couples, leader_times, "leader_id", "left")
+        skew_safe_join(_couples(shared), leader_times, "leader_id", "left")
         .join(followed, ["leader_id", "follower_id"], "left")
         .fillna(0)
         .withColumn("follow_rate", F.try_divide("followed", "leader_times"))

@@ -1,4 +1,13 @@
-"""Sensors of one machine that tend to fail in the same hour."""
+"""Sensors of one machine that tend to fail in the same hour.
+
+Sets grow level by level as in Apriori (Agrawal and Srikant, 1994): a set is formed only from two
+frequent smaller ones, and only in hours that both really share.
+
+A machine's fullest hours are never used to form sets, since an outage or a clock reset puts all of
+its sensors into one hour. Nothing is lost: with fewer such hours than a set needs, every frequent
+set also shows in another hour. Each set carries a bit for each of them in ``full_hours`` and lists
+its other ``hours``, of which the calendar has only so many.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,45 +19,60 @@ from faultline.sources.dataset import Dataset
 from faultline.workspace import materialize
 
 _MEMBERS = ("sensor_a", "sensor_b", "sensor_c")
+_HOURS_TOGETHER = "bigint(size(hours) + bit_count(full_hours))"
+_MASK_BITS = 62
 
 
-def _frequent(occurrences: DataFrame, size: int, min_hours: int) -> DataFrame:
-    """The sets of ``size`` sensors that occur in at least ``min_hours`` hours."""
-    sets = occurrences.groupBy("equipment_id", *_MEMBERS[:size])
-    counted = sets.agg(F.count("*").alias("hours_together"))
-    return counted.where(F.col("hours_together") >= min_hours)
+def _machine_hours(sensors: DataFrame, n_fullest: int) -> DataFrame:
+    """Per machine: its number of ``active_hours``, and the ``fullest`` of them."""
+    by_fullness = F.sort_array(F.collect_list(F.struct("count", "hour")), asc=False)
+    return (
+        sensors.select("equipment_id", F.explode("hours").alias("hour"))
+        .groupBy("equipment_id", "hour")
+        .count()
+        .groupBy("equipment_id")
+        .agg(
+            F.count("*").alias("active_hours"),
+            F.slice(by_fullness["hour"], 1, n_fullest).alias("fullest"),
+        )
+    )
 
 
-def _extend(occurrences: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """Occurrences of sets one larger: two frequent sets that differ in their last sensor only."""
+def _extend(sets: DataFrame, size: int) -> DataFrame:
+    """The sets one larger than ``size``, from two that differ only in their last sensor."""
     *prefix, last, added = _MEMBERS[: size + 1]
-    kept = materialize(occurrences.join(frequent, ["equipment_id", *prefix, last], "left_semi"))
-    partners = kept.withColumnRenamed(last, added)
-    joined = skew_safe_join(kept, partners, ["equipment_id", "hour", *prefix])
-    return joined.where(F.col(last) < F.col(added))
+    occurrences = sets.withColumn("hour", F.explode("hours")).drop("hours")
+    partners = occurrences.withColumnsRenamed({last: added, "full_hours": "partner_hours"})
+    return (
+        skew_safe_join(occurrences, partners, ["equipment_id", "hour", *prefix])
+        .where(F.col(last) < F.col(added))
+        .withColumn("full_hours", F.expr("full_hours & partner_hours"))
+        .groupBy("equipment_id", *prefix, last, added, "full_hours")
+        .agg(F.collect_list("hour").alias("hours"))
+    )
 
 
 def frequent_sensor_sets(
     failures: DataFrame, sensor_map: DataFrame, min_hours: int = 5
 ) -> DataFrame:
-    """Pairs and triples of a machine's sensors that failed together in ``min_hours`` clock hours.
-
-    Sets grow level by level as in Apriori (Agrawal and Srikant, 1994): a set is counted only if
-    the two smaller sets that it comes from are frequent. An hour's sensors are never gathered.
-    """
-    hour = time_cell("log_date", HOUR).alias("hour")
-    sensor_hours = attributable(failures).select("sensor_id", hour).distinct()
-    singles = materialize(
-        on_machines(sensor_hours, sensor_map).withColumnRenamed("sensor_id", "sensor_a")
+    """Pairs and triples of a machine's sensors that fail together in ``min_hours`` clock hours."""
+    is_frequent = f"{_HOURS_TOGETHER} >= {min_hours}"
+    hours = F.collect_set(time_cell("log_date", HOUR)).alias("hours")
+    per_sensor = attributable(failures).groupBy("sensor_id").agg(hours)
+    sensors = materialize(on_machines(per_sensor, sensor_map))
+    machines = materialize(_machine_hours(sensors, min(min_hours - 1, _MASK_BITS)))
+
+    singles = skew_safe_join(sensors, machines, "equipment_id").selectExpr(
+        "equipment_id",
+        "sensor_id AS sensor_a",
+        "array_except(hours, fullest) AS hours",
+        "reduce(fullest, 0L, (bits, h) -> 2 * bits + int(array_contains(hours, h))) AS full_hours",
     )
-    pairs = _extend(singles, _frequent(singles, 1, min_hours), 1)
-    frequent_pairs = materialize(_frequent(pairs, 2, min_hours))
-    frequent_triples = _frequent(_extend(pairs, frequent_pairs, 2), 3, min_hours)
-
-    sets = frequent_pairs.unionByName(frequent_triples, allowMissingColumns=True)
-    hours = singles.groupBy("equipment_id").agg(F.count_distinct("hour").alias("hours"))
-    return skew_safe_join(sets, hours, "equipment_id").selectExpr(
-        "equipment_id", *_MEMBERS, "hours_together", "hours_together / hours AS support"
+    pairs = materialize(_extend(materialize(singles.where(is_frequent)), 1).where(is_frequent))
+    sets = pairs.unionByName(_extend(pairs, 2).where(is_frequent), allowMissingColumns=True)
+    counted = sets.selectExpr("equipment_id", *_MEMBERS, f"{_HOURS_TOGETHER} AS hours_together")
+    return skew_safe_join(materialize(counted), machines, "equipment_id").selectExpr(
+        *counted.columns, "hours_together / active_hours AS support"
     )
 
 

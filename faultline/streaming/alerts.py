@@ -13,7 +13,7 @@ from faultline.operators.timelines import trailing_sums
 from faultline.plans.fleet import on_machines, sum_failures
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset
-from faultline.streaming.arrivals import FAILURE_DEADLINE, Deadline, catch_up, replay
+from faultline.streaming.arrivals import FAILURE_DEADLINE, Deadline, Replay
 from faultline.streaming.sinks import write_batches
 from faultline.workspace import materialize, new_folder
 
@@ -96,7 +96,7 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a machine fails ten times within an hour, then stay quiet for six hours."""
     data = Dataset(spark, data_dir)
     monitor = AlertMonitor(spark, new_folder(spark, "failure_alerts"))
-    for stream in replay(data.failures, "loaded_at"):
-        catch_up(monitor.watch(stream, data.sensor_map))
+    replay = Replay(data.failures, "loaded_at")
+    replay.run(monitor.watch(replay.stream, data.sensor_map))
     monitor.finish()
     return monitor.alerts.read()

@@ -1,6 +1,5 @@
 """Rows that arrive as files: reading them, judging their delay and replaying stored ones."""
 
-from collections.abc import Iterator
 from contextlib import ExitStack
 from datetime import timedelta
 from typing import NamedTuple
@@ -49,6 +48,19 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def read_arriving_logs(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the lines of the plain log files that appear below ``inbox``.
+
+    ``file_id`` is the file's path, and ``received_at`` its modification time in the session's zone,
+    which should therefore be the zone of the sensors' clocks.
+    """
+    return spark.readStream.text(inbox, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def catch_up(*writers: DataStreamWriter) -> None:
     """Resume the jobs, let them process all that has arrived, and stop them."""
     with ExitStack() as running:
@@ -60,19 +72,27 @@ def catch_up(*writers: DataStreamWriter) -> None:
             query.awaitTermination()
 
 
-def replay(rows: DataFrame, arrival: str, deliveries: int = 3) -> Iterator[DataFrame]:
-    """Backfill from a stored table: deliver its rows to a new inbox, earliest arrivals first.
-
-    Yields the inbox's stream after each delivery, for the caller to catch up with.
-    """
-    spark = rows.sparkSession
-    path = new_folder(spark, "replay")
-    numbered = rows.withColumn("delivery", delivery_number(rows, arrival, deliveries))
-    numbered.write.parquet(f"{path}/waiting", partitionBy="delivery")
-
-    folder = Folder(spark, path)
-    folder.make_folder("inbox")
-    for number in range(deliveries):
-        if folder.exists(f"waiting/delivery={number}"):
-            folder.rename(f"waiting/delivery={number}", f"inbox/{number}")
-        yield read_arrivals(spark, f"{path}/inbox", rows.schema)
+class Replay:
+    """A backfill from a stored table, whose rows reach ``stream`` in their order of ``arrival``."""
+
+    def __init__(self, rows: DataFrame, arrival: str, deliveries: int = 3) -> None:
+        spark = rows.sparkSession
+        self._rows, self._arrival, self._deliveries = rows, arrival, deliveries
+        self._path = new_folder(spark, "replay")
+        self._folder = Folder(spark, self._path)
+        self._folder.make_folder("inbox")
+        self.stream = read_arrivals(spark, f"{self._path}/inbox", rows.schema)
+
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Deliver the rows period by period. The jobs resume from their checkpoint for each."""
+        number = delivery_number(self._rows, self._arrival, self._deliveries)
+        numbered = self._rows.withColumn("delivery", number)
+        numbered.write.parquet(f"{self._path}/waiting", partitionBy="delivery")
+        for delivery in range(self._deliveries):
+            waiting, arrived = f"waiting/delivery={delivery}", f"inbox/{delivery}"
+            if self._folder.exists(waiting):
+                self._folder.rename(waiting, arrived)
+            else:
+                # Even a delivery without rows starts a batch, which creates the job's table.
+                self._rows.where(F.lit(False)).write.parquet(f"{self._path}/{arrived}")
+            catch_up(*writers)

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.functions.readings import READINGS, nan_to_null, usable
 from faultline.functions.times import cell_start, time_cell
+from faultline.operators.joins import skew_safe_join
 from faultline.operators.ranking import top_per_key
 from faultline.operators.sessions import cell_spans, link_spans
-from faultline.plans.fleet import attributable, on_groups, sum_failures
+from faultline.plans.fleet import attributable, sensor_groups, sum_failures
 from faultline.plans.reports.monthly import equipment_counts, mapped_counts
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset, FleetTables
-from faultline.streaming.arrivals import FAILURE_DEADLINE, Deadline, catch_up, replay
+from faultline.streaming.arrivals import FAILURE_DEADLINE, Deadline, Replay
 from faultline.streaming.sinks import SettlingTable, write_batches
 from faultline.workspace import new_folder
 
@@ -40,6 +41,7 @@ def count_sliding(
     deadline: Deadline = FAILURE_DEADLINE,
 ) -> DataStreamWriter:
     """Keep each group's failures and top temperature in windows that start every ``step``."""
+    groups = sensor_groups(tables.sensor_map, tables.equipment)
 
     def add_up(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(
@@ -47,7 +49,7 @@ def count_sliding(
         )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reached = on_groups(add_up(batch, "sensor_id", "cell"), tables.sensor_map, tables.equipment)
+        reached = skew_safe_join(groups, add_up(batch, "sensor_id", "cell"), "sensor_id")
         first_cells = F.sequence(F.col("cell") - (steps_per_window - 1), "cell")
         changes = (
             add_up(reached, "group_name", "cell")
@@ -135,8 +137,8 @@ def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly failure count of every machine current as failures arrive."""
     tables = Dataset(spark, data_dir).fleet
     counts = VersionedTable(spark, new_folder(spark, "monthly_counts"))
-    for stream in replay(tables.failures, "loaded_at"):
-        catch_up(count_monthly(tables._replace(failures=stream), counts))
+    replay = Replay(tables.failures, "loaded_at")
+    replay.run(count_monthly(tables._replace(failures=replay.stream), counts))
     return counts.read()
 
 
@@ -145,25 +147,25 @@ def stream_sliding_group_counts(spark: SparkSession, data_dir: str) -> DataFrame
     tables, folder = Dataset(spark, data_dir).fleet, new_folder(spark, "sliding_counts")
     windows = SettlingTable(spark, f"{folder}/windows")
     late_rows = VersionedTable(spark, f"{folder}/late_rows")
-    for stream in replay(tables.failures, "loaded_at"):
-        catch_up(
-            count_sliding(tables._replace(failures=stream), windows),
-            set_late_failures_aside(stream, late_rows),
-        )
+    replay = Replay(tables.failures, "loaded_at")
+    replay.run(
+        count_sliding(tables._replace(failures=replay.stream), windows),
+        set_late_failures_aside(replay.stream, late_rows),
+    )
     return windows.results()
 
 
 def stream_sensor_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each sensor's arriving failures into bursts, joining those that a late row connects."""
     bursts = SettlingTable(spark, new_folder(spark, "sensor_bursts"))
-    for stream in replay(Dataset(spark, data_dir).failures, "loaded_at"):
-        catch_up(track_bursts(stream, bursts))
+    replay = Replay(Dataset(spark, data_dir).failures, "loaded_at")
+    replay.run(track_bursts(replay.stream, bursts))
     return bursts.results()
 
 
 def stream_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a status table with each sensor's latest failure and running count."""
     status = VersionedTable(spark, new_folder(spark, "sensor_status"))
-    for stream in replay(Dataset(spark, data_dir).failures, "loaded_at"):
-        catch_up(track_sensors(stream, status))
+    replay = Replay(Dataset(spark, data_dir).failures, "loaded_at")
+    replay.run(track_sensors(replay.stream, status))
     return status.read()

@@ -12,16 +12,15 @@ from faultline.schemas import FAILURE
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset
 from faultline.sources.failure_log import clean_lines, clean_lines_with_level
-from faultline.streaming.arrivals import LOG_LINE_DEADLINE, Deadline, catch_up, replay
+from faultline.streaming.arrivals import LOG_LINE_DEADLINE, Deadline, Replay
 from faultline.streaming.sinks import SettlingTable, write_batches
 from faultline.workspace import new_folder
 
-_ORIGIN = ("file_id", "line_no", "received_at")
-
 
 def ingested_rows(lines: DataFrame) -> DataFrame:
     """Cleaned lines with their origin and their ``year_month``."""
-    return clean_lines(lines, _ORIGIN).select("*", year_month("log_date"))
+    origin = lines.drop("line_text").columns
+    return clean_lines(lines, origin).select("*", year_month("log_date"))
 
 
 def ingest(lines: DataFrame, path: str) -> DataStreamWriter:
@@ -105,8 +104,8 @@ def pair_escalations(
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean log lines as they arrive and return the table, divided by month, that they fill."""
     lines, path = Dataset(spark, data_dir).log_lines, new_folder(spark, "ingested_log")
-    for stream in replay(lines, "received_at"):
-        catch_up(ingest(stream, path))
+    replay = Replay(lines, "received_at")
+    replay.run(ingest(replay.stream, path))
     return spark.read.schema(ingested_rows(lines).schema).parquet(path)
 
 
@@ -115,14 +114,15 @@ def stream_dedupe_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "failures_once")
     failures = VersionedTable(spark, f"{folder}/failures")
     late_lines = VersionedTable(spark, f"{folder}/late_lines")
-    for stream in replay(Dataset(spark, data_dir).log_lines, "received_at"):
-        catch_up(pass_on_once(stream, failures), set_late_lines_aside(stream, late_lines))
+    replay = Replay(Dataset(spark, data_dir).log_lines, "received_at")
+    lines = replay.stream
+    replay.run(pass_on_once(lines, failures), set_late_lines_aside(lines, late_lines))
     return failures.read()
 
 
 def stream_warning_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each arriving warning with the error that follows on its sensor within ten minutes."""
     table = SettlingTable(spark, new_folder(spark, "escalations"))
-    for stream in replay(Dataset(spark, data_dir).log_lines, "received_at"):
-        catch_up(pair_escalations(stream, table))
+    replay = Replay(Dataset(spark, data_dir).log_lines, "received_at")
+    replay.run(pair_escalations(replay.stream, table))
     return table.results()
