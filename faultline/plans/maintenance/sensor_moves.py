@@ -4,13 +4,14 @@ A move makes one machine the sensor's only one, or takes the sensor off if it na
 moves the later ``moved_at`` wins, and at equal times the greater ``move_id``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.months import year_month
+from faultline.functions.times import day_of
 from faultline.operators.joins import skew_safe_join, without_keys
 from faultline.operators.timelines import as_of_join, equal_runs
-from faultline.plans.fleet import assignments, count_failures, sum_failures
+from faultline.plans.fleet import assignments, count_failures, sensor_days, sum_failures
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.archive import delivery_number
 from faultline.sources.dataset import Dataset
@@ -99,6 +100,28 @@ def charge_failures(failures: DataFrame, moves: DataFrame, sensor_map: DataFrame
     )
 
 
+def compare_around_moves(failures: DataFrame, moves: DataFrame, days: int = 14) -> DataFrame:
+    """A sensor's failures in the ``days`` before and after each day that it moved to a machine."""
+    arrivals = (
+        _winning_moves(moves.withColumn("day", day_of("moved_at")), "sensor_id", "day")
+        .where("equipment_id IS NOT NULL")
+        .select("sensor_id", day_of("moved_at").alias("log_day"), "equipment_id")
+    )
+    by_day = Window.partitionBy("sensor_id").orderBy(F.unix_date("log_day"))
+    return (
+        arrivals.unionByName(sensor_days(failures), allowMissingColumns=True)
+        .select(
+            "sensor_id",
+            F.col("log_day").alias("move_day"),
+            "equipment_id",
+            F.sum("failures").over(by_day.rangeBetween(-days, -1)).alias("failures_before"),
+            F.sum("failures").over(by_day.rangeBetween(1, days)).alias("failures_after"),
+        )
+        .where("equipment_id IS NOT NULL")
+        .fillna(0)
+    )
+
+
 def apply_sensor_moves(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Bring a copy of the stored map up to date, taking the moves in their order of arrival."""
     data = Dataset(spark, data_dir)
@@ -122,3 +145,9 @@ def failures_by_assignment_time(spark: SparkSession, data_dir: str) -> DataFrame
     """Monthly failures, charged to the machine that each sensor served at that moment."""
     data = Dataset(spark, data_dir)
     return charge_failures(data.failures, data.sensor_moves, data.sensor_map)
+
+
+def sensor_move_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sensor's failures two weeks before and after each move: did the fault move with it?"""
+    data = Dataset(spark, data_dir)
+    return compare_around_moves(data.failures, data.sensor_moves)

@@ -66,10 +66,11 @@ def _learn_centres(
     readings: DataFrame, k: int, tolerance: float, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The centres in original units, and the deviation by which each reading is divided."""
-    moments = readings.agg(*map(F.avg, READINGS), *map(F.stddev_pop, READINGS)).first()
+    deviations = [F.expr(f"if(min({r}) < max({r}), stddev_pop({r}), 1)") for r in READINGS]
+    moments = readings.agg(*map(F.avg, READINGS), *deviations).first()
     if moments[0] is None:
         return np.zeros((1, 2)), np.ones(2)
-    scale = np.array([deviation or 1.0 for deviation in moments[2:]])
+    scale = np.array(moments[2:])
 
     edge = F.lit(_OUTERMOST_CELL)
     cells = [

@@ -35,8 +35,8 @@ def daily_histories(
 ) -> DataFrame:
     """One row per machine and ``log_day``: whether it ``failed``, and how it fared before.
 
-    A machine's rows run up to ``last_day`` from its first failure in the ``memory_days`` before
-    ``first_day``, or from ``first_day`` if it had none.
+    A machine's rows end on ``last_day``. They start after its first failure in the ``memory_days``
+    before ``first_day``, or on ``first_day`` if it had none.
     """
     remembered = F.col("log_date") >= time_literal(first_day - memory_days * DAY)
     failure_days = (
@@ -62,6 +62,7 @@ def daily_histories(
             F.count_if("failed").over(earlier).alias("bad"),
             F.count_if(~F.col("failed")).over(earlier).alias("good"),
         )
+        .where((F.col("bad") > 0) | (F.col("log_day") >= first_day))
         .select(
             "equipment_id",
             "log_day",

@@ -1,12 +1,15 @@
-"""How long failures take to reach the store."""
+"""How long failures take to reach the store, and whether their times can be trusted."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.times import SECOND, day_of, whole_units
+from faultline.functions.months import year_month
+from faultline.functions.times import SECOND, day_of, is_plausible, whole_units
 from faultline.operators.quantiles import nearest_rank, order_statistics, value_counts
+from faultline.plans.fleet import count_failures
 from faultline.sources.dataset import Dataset
 
 
@@ -32,6 +35,49 @@ def load_delays(failures: DataFrame, late_after: timedelta = timedelta(days=2))
     return counts.join(quantiles.drop("n_values"), "load_day", "left")
 
 
+def completeness(failures: DataFrame, waits: Sequence[int] = (0, 1, 3, 7, 14, 30)) -> DataFrame:
+    """Per month and wait: its failures loaded up to ``days_waited`` days after its last day."""
+    days_late = F.date_diff(day_of("loaded_at"), F.last_day(day_of("log_date"))).alias("days_late")
+    return (
+        count_failures(failures.where(is_plausible("log_date")), year_month("log_date"), days_late)
+        .withColumn("days_waited", F.explode(F.lit(list(waits))))
+        .groupBy("year_month", "days_waited")
+        .agg(
+            F.expr("sum(if(days_late <= days_waited, failures, 0)) AS known_failures"),
+            F.sum("failures").alias("final_failures"),
+        )
+        .withColumn("known_share", F.col("known_failures") / F.col("final_failures"))
+    )
+
+
+def clock_faults(failures: DataFrame) -> DataFrame:
+    """The sensors with undated rows, reset clocks or times ``ahead`` of their own loading."""
+    lead = F.col("log_date") - F.col("loaded_at")
+    is_ahead = F.col("log_date") > F.col("loaded_at")
+    return (
+        failures.where("sensor_id IS NOT NULL")
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_if(F.col("log_date").isNull()).alias("undated"),
+            F.count_if(~is_plausible("log_date")).alias("reset"),
+            F.count_if(is_ahead).alias("ahead"),
+            F.max(F.when(is_ahead, whole_units(lead, SECOND))).alias("max_seconds_ahead"),
+        )
+        .where("undated + reset + ahead > 0")
+    )
+
+
 def load_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late failures reach the store, for judging when a month can be closed."""
     return load_delays(Dataset(spark, data_dir).failures)
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's final count a report would have shown some days after month end."""
+    return completeness(Dataset(spark, data_dir).failures)
+
+
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose clock is missing, reset or ahead, which moves failures out of their month."""
+    return clock_faults(Dataset(spark, data_dir).failures)

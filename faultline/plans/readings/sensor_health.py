@@ -54,6 +54,8 @@ def fill_readings(failures: DataFrame, max_age: timedelta = DAY) -> DataFrame:
 def temperature_slopes(failures: DataFrame, min_rows: int = 10) -> DataFrame:
     """Each sensor's least-squares slope of temperature per day, reset clocks left out."""
     seconds = in_units(F.col("log_date") - time_literal(FIRST_PLAUSIBLE_DAY), SECOND)
+    slope = F.regr_slope("temperature", "seconds") * (DAY / SECOND)
+    is_constant = F.min("temperature") == F.max("temperature")
     return (
         attributable(failures)
         .where(is_plausible("log_date") & is_usable("temperature"))
@@ -62,7 +64,7 @@ def temperature_slopes(failures: DataFrame, min_rows: int = 10) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.avg("temperature").alias("mean_temperature"),
-            (F.regr_slope("temperature", "seconds") * (DAY / SECOND)).alias("slope_per_day"),
+            F.when(is_constant, 0.0).otherwise(slope).alias("slope_per_day"),
             (day_of(F.min("log_date")) < day_of(F.max("log_date"))).alias("spans_days"),
         )
         .where(F.col("spans_days") & (F.col("n_rows") >= min_rows))

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.months import year_month
 from faultline.functions.readings import usable
-from faultline.functions.times import HOUR, epoch_micros
+from faultline.functions.times import HOUR, epoch_micros, in_units
 from faultline.operators.joins import skew_safe_join
 from faultline.operators.sessions import cell_spans, link_spans
 from faultline.operators.timelines import trailing_sums
@@ -65,6 +66,18 @@ def quiet_times(
     )
 
 
+def summarise_incidents(incidents: DataFrame) -> DataFrame:
+    """Per machine and month of their start: how many incidents, how long and how widespread."""
+    minutes = in_units(F.col("ended_at") - F.col("started_at"), timedelta(minutes=1))
+    return incidents.groupBy("equipment_id", year_month("started_at")).agg(
+        F.count("*").alias("incidents"),
+        F.count_if(F.col("sensors") > 1).alias("multi_sensor_incidents"),
+        F.sum("failures").alias("failures"),
+        F.avg(minutes).alias("mean_minutes"),
+        F.max(minutes).alias("max_minutes"),
+    )
+
+
 def find_streaks(failures: DataFrame, sensor_map: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` consecutive days on which a machine failed."""
     by_day = Window.partitionBy("equipment_id").orderBy("log_day")
@@ -100,6 +113,11 @@ def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_incidents(data.failures, data.sensor_map)
 
 
+def incident_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's monthly incidents and their length, which a chatty sensor can't inflate."""
+    return summarise_incidents(failure_incidents(spark, data_dir))
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronic trouble: three or more days in a row on which a machine failed."""
     data = Dataset(spark, data_dir)

@@ -101,11 +101,20 @@ class VersionedTable:
             merged = combine(self.read(touched).unionByName(changes))
             self.replace_partitions(merged, touched, progress)
 
+    def compact(self) -> None:
+        """Rewrite the table as a single version, after many small appends."""
+        self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned rows, for a clean-up while no job uses the table."""
-        in_use = set(self._manifest().get("folders", []))
-        written = [name for version in self._versions() for name in self._folders_of(version)]
-        return [f"{self.path}/{name}" for name in written if name not in in_use]
+        manifest = self._manifest()
+        in_use, unused = set(manifest.get("folders", [])), []
+        for version in self._versions():
+            folders = self._folders_of(version)
+            if version != manifest.get("version") and in_use.isdisjoint(folders):
+                folders = [f"{_VERSION}{version}"]
+            unused += [f"{self.path}/{name}" for name in folders if name not in in_use]
+        return unused
 
     def _folders_of(self, version: int) -> list[str]:
         root = f"{_VERSION}{version}"
@@ -144,6 +153,7 @@ class VersionedTable:
         version = max(self._versions(), default=0) + 1
         rows.write.parquet(f"{self.path}/{_VERSION}{version}", partitionBy=self.partition_by)
         manifest = {
+            "version": version,
             "schema": schema.jsonValue(),
             "partition_by": self.partition_by,
             "folders": kept + self._folders_of(version),

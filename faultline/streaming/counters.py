@@ -17,7 +17,7 @@ from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset, FleetTables
 from faultline.streaming.arrivals import FAILURE_DEADLINE, Deadline, Replay
 from faultline.streaming.sinks import SettlingTable, write_batches
-from faultline.workspace import new_folder
+from faultline.workspace import materialize, new_folder
 
 
 def count_monthly(tables: FleetTables, counts: VersionedTable) -> DataStreamWriter:
@@ -28,7 +28,7 @@ def count_monthly(tables: FleetTables, counts: VersionedTable) -> DataStreamWrit
 
     def write(batch: DataFrame, batch_id: int) -> None:
         added = equipment_counts(mapped_counts(tables._replace(failures=batch)), tables.equipment)
-        counts.merge(added, add_up, progress=batch_id)
+        counts.merge(materialize(added), add_up, progress=batch_id)
 
     return write_batches(tables.failures.select("log_date", "sensor_id"), counts, write)
 
@@ -136,7 +136,7 @@ def track_sensors(failures: DataFrame, status: VersionedTable) -> DataStreamWrit
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly failure count of every machine current as failures arrive."""
     tables = Dataset(spark, data_dir).fleet
-    counts = VersionedTable(spark, new_folder(spark, "monthly_counts"))
+    counts = VersionedTable(spark, new_folder(spark, "monthly_counts"), partition_by="year_month")
     replay = Replay(tables.failures, "loaded_at")
     replay.run(count_monthly(tables._replace(failures=replay.stream), counts))
     return counts.read()

@@ -1,7 +1,6 @@
 """Versioned folders, catalog tables and database tables, also when a write fails."""
 
 import math
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -54,11 +53,16 @@ def test_a_stopped_change_leaves_the_old_table(spark, table):
 
 
 def test_unused_folders_are_those_that_the_table_no_longer_reads(spark, table):
+    def unused():
+        return sorted(folder.removeprefix(f"{table.path}/") for folder in table.unused_folders())
+
     with stopping_before_commit(table):
         table.append(numbers(spark, (2, 2)))
     table.replace_partitions(numbers(spark, (1, 99)), [1])
-    unused = [str(Path(folder).relative_to(table.path)) for folder in table.unused_folders()]
-    assert sorted(unused) == ["version=1/part=1", "version=2/part=2"]
+    assert unused() == ["version=1/part=1", "version=2"]
+    table.compact()
+    assert unused() == ["version=1", "version=2", "version=3"] and table.progress == 7
+    assert_rows(table.read(), [(1, 99), (11, 20), (None, 30)])
 
 
 def test_rows_of_another_shape_are_refused(spark, table):
