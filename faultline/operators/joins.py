@@ -17,10 +17,14 @@ from faultline.workspace import materialize
 _PIECES_PER_PARTITION = 8
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate: the file size for a scan, and on the high side after joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def skew_safe_join(

@@ -10,9 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from faultline.functions.times import SECOND, epoch_micros
+from faultline.operators.joins import estimated_bytes
 from faultline.sinks.filesystem import Folder
 from faultline.sources.archive import delivery_number
-from faultline.workspace import new_folder
+from faultline.workspace import new_folder, session_settings
+
+_FILE_BYTES_PER_PARTITION = 8 * 2**20
 
 
 class Deadline(NamedTuple):
@@ -95,4 +98,17 @@ class Replay:
             else:
                 # Even a delivery without rows starts a batch, which creates the job's table.
                 self._rows.where(F.lit(False)).write.parquet(f"{self._path}/{arrived}")
-            catch_up(*writers)
+            with session_settings(self._rows.sparkSession, self._stream_settings()):
+                catch_up(*writers)
+
+    def _stream_settings(self) -> dict[str, str]:
+        """Adaptive execution can't merge state partitions, so a small table gets fewer of them."""
+        spark = self._rows.sparkSession
+        by_size = estimated_bytes(self._rows) // _FILE_BYTES_PER_PARTITION
+        enough = max(by_size, spark.sparkContext.defaultParallelism)
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return {
+            "spark.sql.shuffle.partitions": str(min(enough, configured)),
+            # The next delivery evicts old state anyway.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }

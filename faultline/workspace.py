@@ -1,13 +1,15 @@
-"""The shared folder in which jobs keep intermediate results and the tables of ad-hoc runs.
+"""What jobs need from their session, above all a shared folder for intermediate results.
 
-Everything goes below ``spark.checkpoint.dir``, which every executor can reach and which outlives
-any of them. The library never deletes from it; give the folder a retention policy.
+That folder is ``spark.checkpoint.dir``, which every executor can reach and which outlives any of
+them. Each Spark application writes below its own ``faultline/APPLICATION_ID``. The library never
+deletes there, since returned DataFrames may still read it; give the folder a retention policy.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +38,8 @@ def unique_name(label: str) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has been written to."""
-    return f"{shared_folder(spark)}/faultline/{unique_name(label)}"
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/faultline/{application}/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,3 +62,19 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from faultline.workspace import session_settings
 from tests.awkward_data import awkward_tables
-from tests.helpers import settings, write_dataset
+from tests.helpers import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make every join take the path that it takes on large tables."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

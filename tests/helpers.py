@@ -57,22 +57,6 @@ def log_line(time: object, sensor: str = "1", level: str = "ERROR", t="1.5", v="
     return f"[{time}]\t{level}\tsensor[{sensor}]:\t(temperature\t{t}, vibration\t{v})"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def _stopping(table: VersionedTable, commit_first: bool) -> Iterator[None]:
     publish = table._folder.publish_text

@@ -4,8 +4,9 @@ import pytest
 
 from faultline.definitions import defined_names, sql_definition
 from faultline.jobs import find_jobs
+from faultline.workspace import session_settings
 from tests.awkward_data import awkward_tables
-from tests.helpers import assert_rows, run_duckdb, settings, write_dataset
+from tests.helpers import assert_rows, run_duckdb, write_dataset
 
 JOBS = find_jobs()
 DEFINED = sorted(set(JOBS) & defined_names())
@@ -46,5 +47,5 @@ def test_plans_for_large_tables(spark, no_broadcast, tmp_path, name):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.ansi.enabled": "false",
     }
-    with settings(spark, many_lenient_tasks):
+    with session_settings(spark, many_lenient_tasks):
         assert_matches_definition(spark, name, data_dir)

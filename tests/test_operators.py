@@ -20,8 +20,9 @@ from faultline.operators.ranking import running_totals
 from faultline.operators.throttling import throttle
 from faultline.operators.timelines import as_of_join, equal_runs, fill_forward, trailing_sums
 from faultline.operators.weibull import fit_weibull
+from faultline.workspace import session_settings
 from tests import brute_force
-from tests.helpers import assert_rows, at, by_key, frame, settings
+from tests.helpers import assert_rows, at, by_key, frame
 
 KEYS = ["hot"] * 5 + list("abcde")
 
@@ -32,7 +33,7 @@ def many_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
-    with settings(spark, small_pieces):
+    with session_settings(spark, small_pieces):
         yield
 
 

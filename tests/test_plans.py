@@ -9,14 +9,13 @@ from faultline.plans.quality.profiles import profile_missing_zero
 from faultline.plans.reports.monthly import total_failures
 from faultline.plans.reports.rankings import top_equipment_per_group
 from faultline.plans.reports.trends import level_mix_by_equipment
-from faultline.workspace import materialize, shared_folder
-from tests.helpers import settings
+from faultline.workspace import materialize, session_settings, shared_folder
 
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
     def explain(job):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             job(spark, sample_dir).explain()
         return capsys.readouterr().out
 
