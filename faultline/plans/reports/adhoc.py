@@ -9,10 +9,11 @@ from faultline.sources.dataset import Dataset, FleetTables
 VIEW_NAMES = ("failures", "equipment_sensors", "equipment")
 
 # Also the pattern for other queries: count per sensor before joining, so that a busy sensor
-# reaches the joins as one row.
+# reaches the joins as one row. The hint gives the first join a shuffle of its own on both sides,
+# which lets Spark split a sensor that has very many map rows.
 FAILURES_PER_CODE_AND_MACHINE = """
 WITH per_sensor AS (
-    SELECT sensor_id, count(*) AS failures, count(temperature) AS readings
+    SELECT /*+ REBALANCE */ sensor_id, count(*) AS failures, count(temperature) AS readings
     FROM failures
     WHERE log_date >= :month_start AND log_date < :month_start + INTERVAL 1 MONTH
     GROUP BY sensor_id
