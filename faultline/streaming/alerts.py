@@ -92,11 +92,11 @@ class AlertMonitor:
         self.alerts.append(alerts.where(self._is_unjudged(alert_at)), progress=until)
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_alerts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Alert when a machine fails ten times within an hour, then stay quiet for six hours."""
     data = Dataset(spark, data_dir)
     monitor = AlertMonitor(spark, new_folder(spark, "failure_alerts"))
-    replay = Replay(data.failures, "loaded_at")
+    replay = Replay(data.failures, "loaded_at", deliveries)
     replay.run(monitor.watch(replay.stream, data.sensor_map))
     monitor.finish()
     return monitor.alerts.read()

@@ -1,7 +1,7 @@
 """Rows that arrive as files: reading them, judging their delay and replaying stored ones."""
 
 from contextlib import ExitStack
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ from faultline.workspace import new_folder, session_settings
 
 _FILE_BYTES_PER_PARTITION = 8 * 2**20
 
+# A watermark starts at 1970 and would drop anything older, so event times run 2,000 years ahead.
+_EVENT_TIME_SHIFT = date(4000, 1, 1) - date(2000, 1, 1)
+
 
 class Deadline(NamedTuple):
     """How long after its ``log_date`` a row may arrive, and the column that says when it did."""
@@ -37,7 +40,7 @@ class Deadline(NamedTuple):
         late thus depends on the row alone and not on where a batch happens to end.
         """
         # Watermarks need a zoned type. Reading the clock as UTC keeps it free of gaps.
-        event_time = F.timestamp_micros(epoch_micros("log_date"))
+        event_time = F.timestamp_micros(epoch_micros(F.col("log_date") + _EVENT_TIME_SHIFT))
         on_time = stream.where(self.is_met).withColumn("event_time", event_time)
         return on_time.withWatermark("event_time", f"{self.delay // SECOND + 1} seconds")
 
@@ -78,7 +81,7 @@ def catch_up(*writers: DataStreamWriter) -> None:
 class Replay:
     """A backfill from a stored table, whose rows reach ``stream`` in their order of ``arrival``."""
 
-    def __init__(self, rows: DataFrame, arrival: str, deliveries: int = 3) -> None:
+    def __init__(self, rows: DataFrame, arrival: str, deliveries: int) -> None:
         spark = rows.sparkSession
         self._rows, self._arrival, self._deliveries = rows, arrival, deliveries
         self._path = new_folder(spark, "replay")

@@ -133,21 +133,23 @@ def track_sensors(failures: DataFrame, status: VersionedTable) -> DataStreamWrit
     return write_batches(changed_sensors, status, write)
 
 
-def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_counts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Keep the monthly failure count of every machine current as failures arrive."""
     tables = Dataset(spark, data_dir).fleet
     counts = VersionedTable(spark, new_folder(spark, "monthly_counts"), partition_by="year_month")
-    replay = Replay(tables.failures, "loaded_at")
+    replay = Replay(tables.failures, "loaded_at", deliveries)
     replay.run(count_monthly(tables._replace(failures=replay.stream), counts))
     return counts.read()
 
 
-def stream_sliding_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_group_counts(
+    spark: SparkSession, data_dir: str, deliveries: int = 3
+) -> DataFrame:
     """Each group's failures over the last hour, every quarter hour, with late rows set aside."""
     tables, folder = Dataset(spark, data_dir).fleet, new_folder(spark, "sliding_counts")
     windows = SettlingTable(spark, f"{folder}/windows")
     late_rows = VersionedTable(spark, f"{folder}/late_rows")
-    replay = Replay(tables.failures, "loaded_at")
+    replay = Replay(tables.failures, "loaded_at", deliveries)
     replay.run(
         count_sliding(tables._replace(failures=replay.stream), windows),
         set_late_failures_aside(replay.stream, late_rows),
@@ -155,17 +157,17 @@ def stream_sliding_group_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return windows.results()
 
 
-def stream_sensor_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_bursts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Group each sensor's arriving failures into bursts, joining those that a late row connects."""
     bursts = SettlingTable(spark, new_folder(spark, "sensor_bursts"))
-    replay = Replay(Dataset(spark, data_dir).failures, "loaded_at")
+    replay = Replay(Dataset(spark, data_dir).failures, "loaded_at", deliveries)
     replay.run(track_bursts(replay.stream, bursts))
     return bursts.results()
 
 
-def stream_sensor_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_state(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Keep a status table with each sensor's latest failure and running count."""
     status = VersionedTable(spark, new_folder(spark, "sensor_status"))
-    replay = Replay(Dataset(spark, data_dir).failures, "loaded_at")
+    replay = Replay(Dataset(spark, data_dir).failures, "loaded_at", deliveries)
     replay.run(track_sensors(replay.stream, status))
     return status.read()

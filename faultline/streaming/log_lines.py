@@ -101,28 +101,30 @@ def pair_escalations(
     return write_batches(warnings, table, write)
 
 
-def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_log_ingest(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Clean log lines as they arrive and return the table, divided by month, that they fill."""
     lines, path = Dataset(spark, data_dir).log_lines, new_folder(spark, "ingested_log")
-    replay = Replay(lines, "received_at")
+    replay = Replay(lines, "received_at", deliveries)
     replay.run(ingest(replay.stream, path))
     return spark.read.schema(ingested_rows(lines).schema).parquet(path)
 
 
-def stream_dedupe_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_failures(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Pass each failure on once, although collectors repeat lines and resend files."""
     folder = new_folder(spark, "failures_once")
     failures = VersionedTable(spark, f"{folder}/failures")
     late_lines = VersionedTable(spark, f"{folder}/late_lines")
-    replay = Replay(Dataset(spark, data_dir).log_lines, "received_at")
+    replay = Replay(Dataset(spark, data_dir).log_lines, "received_at", deliveries)
     lines = replay.stream
     replay.run(pass_on_once(lines, failures), set_late_lines_aside(lines, late_lines))
     return failures.read()
 
 
-def stream_warning_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warning_escalations(
+    spark: SparkSession, data_dir: str, deliveries: int = 3
+) -> DataFrame:
     """Pair each arriving warning with the error that follows on its sensor within ten minutes."""
     table = SettlingTable(spark, new_folder(spark, "escalations"))
-    replay = Replay(Dataset(spark, data_dir).log_lines, "received_at")
+    replay = Replay(Dataset(spark, data_dir).log_lines, "received_at", deliveries)
     replay.run(pair_escalations(replay.stream, table))
     return table.results()

@@ -12,9 +12,9 @@ JOBS = find_jobs()
 DEFINED = sorted(set(JOBS) & defined_names())
 
 
-def assert_matches_definition(spark, name, data_dir):
+def assert_matches_definition(spark, name, data_dir, **options):
     columns, rows = run_duckdb(data_dir, sql_definition(name))
-    result = JOBS[name](spark, data_dir)
+    result = JOBS[name](spark, data_dir, **options)
     assert result.dtypes == columns
     assert_rows(result, rows)
     return rows
@@ -49,3 +49,9 @@ def test_plans_for_large_tables(spark, no_broadcast, tmp_path, name):
     }
     with session_settings(spark, many_lenient_tasks):
         assert_matches_definition(spark, name, data_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", [name for name in DEFINED if name.startswith("stream_")])
+def test_streams_cut_into_many_batches(spark, sample_dir, name):
+    assert_matches_definition(spark, name, sample_dir, deliveries=11)
