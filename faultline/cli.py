@@ -6,6 +6,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultline.functions.months import DEFAULT_MONTH, Month
 from faultline.jobs import find_jobs
@@ -35,7 +36,7 @@ def _emit(result: DataFrame, options: argparse.Namespace) -> None:
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     if options.jdbc_url is None:
         database = CatalogDatabase(spark, options.database, options.location)
-        return CatalogStore(database, all_text=options.as_written)
+        return CatalogStore(database, all_text=options.rules is AS_WRITTEN)
     credentials = {k: os.environ[v] for k, v in _CREDENTIAL_VARIABLES.items() if v in os.environ}
     return JdbcStore(spark, JdbcSettings(options.jdbc_url, credentials))
 
@@ -43,12 +44,17 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
 def _load(options: argparse.Namespace) -> None:
     spark = _session()
     delivery = Delivery(options.logs, options.sensor_maps, options.equipment_lists)
-    rules = AS_WRITTEN if options.as_written else CORRECTED
     store = _store(spark, options)
-    result = run_etl(spark, delivery, store, options.month, options.audit_dir, rules)
+    result = run_etl(spark, delivery, store, options.month, options.audit_dir, options.rules)
     dataset_sizes(result.profile).show(truncate=False)
     worst_columns(result.profile).show(truncate=False)
-    _emit(result.answers.orderBy("report", "position", ascending=[False, True]), options)
+    _emit(result.answers.orderBy(F.desc("report"), "position"), options)
+
+
+def _report(options: argparse.Namespace) -> None:
+    tables = _store(_session(), options).read(options.month)
+    answers = options.rules.answer(tables, options.month)
+    _emit(answers.orderBy(F.desc("report"), "position"), options)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -80,21 +86,33 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--output", help="write the whole result to this new Parquet folder")
     results.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
 
+    monthly = argparse.ArgumentParser(add_help=False, parents=[results])
+    monthly.add_argument("--month", required=True, type=Month.parse, help="yyyy-MM to report on")
+    monthly.add_argument(
+        "--as-written",
+        dest="rules",
+        action="store_const",
+        const=AS_WRITTEN,
+        default=CORRECTED,
+        help="use the legacy rules",
+    )
+    target = monthly.add_mutually_exclusive_group(required=True)
+    target.add_argument("--database", help="the catalog database for the tables")
+    target.add_argument("--jdbc-url", help="the relational database for the tables")
+    monthly.add_argument("--location", help="where to create the catalog database if it is new")
+
     parser = argparse.ArgumentParser(prog="faultline", description="Equipment-failure analytics")
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", parents=[results], help="load delivered files and report")
+    load = commands.add_parser("load", parents=[monthly], help="load delivered files and report")
     load.set_defaults(command=_load)
     load.add_argument("--logs", required=True, help="tab-separated failure logs")
     load.add_argument("--sensor-maps", required=True, help="semicolon-separated sensor maps")
     load.add_argument("--equipment-lists", required=True, help="JSON equipment lists")
-    load.add_argument("--month", required=True, type=Month.parse, help="yyyy-MM to report on")
     load.add_argument("--audit-dir", required=True, help="new folder for profile and rejects")
-    load.add_argument("--as-written", action="store_true", help="use the legacy rules")
-    target = load.add_mutually_exclusive_group(required=True)
-    target.add_argument("--database", help="load into this catalog database")
-    target.add_argument("--jdbc-url", help="load into this relational database")
-    load.add_argument("--location", help="where to create the catalog database if it is new")
+
+    report = commands.add_parser("report", parents=[monthly], help="report from loaded tables")
+    report.set_defaults(command=_report)
 
     run = commands.add_parser("run", parents=[results], help="run a job on a data folder")
     run.set_defaults(command=_run)

@@ -33,7 +33,8 @@ def running_totals(
     )
     whole_key = Window.partitionBy(*keys)
     up_to_piece = whole_key.orderBy("_range")
-    # A range boundary cuts at most one key, which leaves at most two rows per range.
+    # These windows see one row per range of a key. And as a range boundary cuts at most one key,
+    # what is broadcast has at most two rows per range.
     cut_pieces = (
         ranged.groupBy("_range", *keys)
         .agg(*[F.sum(w).alias(w) for w in weights])

@@ -97,7 +97,7 @@ def measure_cascades(
         .distinct()
     )
     activity = times.groupBy("equipment_id").agg(F.count("*").alias("n_times"))
-    replies = (
+    replies = materialize(
         times.selectExpr(
             "equipment_id",
             "stack(2, cell, log_date, NULL, cell - 1, NULL, log_date) AS (cell, here, next)",

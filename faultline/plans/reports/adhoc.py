@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultline.functions.months import DEFAULT_MONTH, Month
 from faultline.functions.times import time_literal
+from faultline.sinks.layout import LOADED_TABLES
 from faultline.sources.dataset import Dataset, FleetTables
 
-VIEW_NAMES = ("failures", "equipment_sensors", "equipment")
-
 # Also the pattern for other queries: count per sensor before joining, so that a busy sensor
 # reaches the joins as one row. The hint gives the first join a shuffle of its own on both sides,
 # which lets Spark split a sensor that has very many map rows.
@@ -34,8 +33,8 @@ FROM per_machine JOIN codes USING (equipment_id)
 
 
 def register_views(tables: FleetTables) -> None:
-    """Make the three tables available to the session's SQL under :data:`VIEW_NAMES`."""
-    for name, rows in zip(VIEW_NAMES, tables):
+    """Give the session's SQL the three tables by their loaded names, and ``failures`` for short."""
+    for name, rows in [*zip(LOADED_TABLES, tables), ("failures", tables.failures)]:
         rows.createOrReplaceTempView(name)
 
 

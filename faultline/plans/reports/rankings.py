@@ -9,6 +9,7 @@ from faultline.operators.ranking import running_totals, top_per_key
 from faultline.plans.fleet import assignments, attributable, count_failures, machines, on_machines
 from faultline.plans.reports.monthly import mapped_counts, on_listed_machines
 from faultline.sources.dataset import Dataset, FleetTables
+from faultline.workspace import materialize
 
 
 def worst_machines_per_group(tables: FleetTables, top: int = 3) -> DataFrame:
@@ -85,7 +86,7 @@ def roll_up(tables: FleetTables) -> DataFrame:
     """Failures and failing sensors per machine, group and fleet, by month and for all time."""
     per_sensor = count_failures(attributable(tables.failures), year_month("log_date"), "sensor_id")
     listed = tables.equipment.groupBy("equipment_id", "group_name").count()
-    routes = (
+    routes = materialize(
         skew_safe_join(tables.sensor_map, listed, "equipment_id", hot="both")
         .groupBy("sensor_id", "group_name", "equipment_id")
         .agg(F.sum("count").alias("routes"))
