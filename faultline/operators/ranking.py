@@ -28,6 +28,11 @@ def running_totals(
     size, which divides large keys. Totals run within a range, and a key that spans several ranges
     adds what lies in the others. There may be no ``keys``; keys and weights must not be null.
     """
+    if not keys:
+        # Spark warns about any window without a key, though this one sees only range totals.
+        keyed = rows.withColumn("_all", F.lit(0))
+        return running_totals(keyed, ["_all"], order, weights).drop("_all")
+
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )

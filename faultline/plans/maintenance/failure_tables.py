@@ -66,8 +66,9 @@ class IncrementalLog:
         id_range = files.agg(F.min("file_id"), F.max("file_id")).first()
         texts = log_lines.where(F.col("file_id").between(*id_range)).select("file_id", "line_text")
         lines = skew_safe_join(texts, files, "file_id")
-        stopped_run = {self.rows.progress} - {self.ledger.progress}
-        self.rows.replace_partitions(clean_lines(lines, ["file_id", "load_run"]), stopped_run, run)
+        last_started = self.rows.progress
+        stopped = [] if last_started == self.ledger.progress else [last_started]
+        self.rows.replace_partitions(clean_lines(lines, ["file_id", "load_run"]), stopped, run)
 
         loaded = (
             self.rows.read([run])

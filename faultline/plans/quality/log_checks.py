@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.fields import (
-    compact_time,
-    computed_once,
-    digits_and_signs,
-    first_number,
-    first_time,
-)
+from faultline.functions.fields import compact_time, digits_and_signs, first_number, first_time
 from faultline.functions.readings import READINGS
 from faultline.operators.joins import skew_safe_join
 from faultline.operators.ranking import with_position
@@ -35,7 +29,8 @@ def validate_lines(log_lines: DataFrame) -> Screened:
         .when(F.expr("temperature IS NULL OR vibration IS NULL"), "bad_reading")
     )
     cleaned = clean_lines(log_lines, ["file_id", "line_no", "line_text"])
-    judged = cleaned.withColumn("reason", computed_once(reason))
+    faulty_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    judged = materialize(cleaned.withColumn("reason", reason).withColumn("line_text", faulty_text))
     return Screened(
         accepted=judged.where("reason IS NULL").drop("line_text", "reason"),
         rejected=judged.where("reason IS NOT NULL").drop(*FAILURE.names),

@@ -66,6 +66,7 @@ def level_mix(log_lines: DataFrame, sensor_map: DataFrame) -> DataFrame:
     per_sensor = (
         clean_lines_with_level(log_lines)
         .where("log_date IS NOT NULL")
+        # The join below implies a filter on the sensor, which would split every line again.
         .withColumn("sensor_id", computed_once(F.col("sensor_id")))
         .groupBy("sensor_id", year_month("log_date"))
         .agg(*[F.count_if(F.expr(test)).alias(name) for name, test in levels.items()])

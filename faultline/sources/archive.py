@@ -13,7 +13,7 @@ def restore_log_files(log_lines: DataFrame, folder: str) -> str:
     """Write all archived lines to log files in the new ``folder`` and return it."""
     line = F.col("line_text")
     # Readers drop a byte order mark that starts a file. A blank line keeps it in its field.
-    guarded = F.when(line.startswith("﻿"), F.concat(F.lit("\n"), line)).otherwise(line)
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
     log_lines.select(guarded).write.text(folder)
     return folder
 

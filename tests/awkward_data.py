@@ -10,10 +10,10 @@ OVERLONG = "7" * 101
 
 # "3" is the hot sensor. The last two ids sort differently by code point and by UTF-16 unit.
 SENSORS = ["3"] * 10 + ["1", "2", "4", "5", "6", "7", "8", "9", "10", "010", "10 ", " 04", "000"]
-SENSORS += ["77", "88", "99", "", None, OVERLONG, "～", "\U0001f527"]
+SENSORS += ["77", "88", "99", "", None, OVERLONG, "\uff5e", "\U0001f527"]
 
 SENSOR_MAP = [
-    *[("1", sensor) for sensor in ("1", "2", "3", "3", "10", "～", "\U0001f527")],
+    *[("1", sensor) for sensor in ("1", "2", "3", "3", "10", "\uff5e", "\U0001f527")],
     *[("2", "4"), ("2", "2"), ("3", "5"), ("3", "6"), ("4", "6"), ("4", "7"), ("10", "6")],
     *[("10", "8"), ("01", "9"), ("5", "10 "), ("5", ""), ("5", "50"), ("6", None), ("7", "51")],
     *[(None, "1"), (None, "88"), (None, None), ("unlisted", "99"), (OVERLONG, "52")],
@@ -21,12 +21,12 @@ SENSOR_MAP = [
 EQUIPMENT = [
     *[("1", "AA", "north"), ("1", "AA", "north"), ("2", "BB", "North"), ("2", None, "north")],
     *[("3", "AA", None), ("4", "00000012", "north "), ("10", None, "\U0001f527"), ("8", "ZZ", "")],
-    *[("5", "aa", "～"), ("6", "CC", "south"), ("7", None, None), (None, "AA", "nowhere")],
+    *[("5", "aa", "\uff5e"), ("6", "CC", "south"), ("7", None, None), (None, "AA", "nowhere")],
 ]
 
 MAP_FILES = [
     "equipment_id;sensor_id\r\n1;1\r\n1;3\r\n1;3\r\n\r\n2;2\r\n3\r\nNA;5\r\n;\r\n4;10 \r\n",
-    '﻿  \n "x";sensor _id; equipment_id\n"a;b";"6";"3"\n"""";"";"NULL"\n;7;"4""";extra',
+    '\ufeff  \n "x";sensor _id; equipment_id\n"a;b";"6";"3"\n"""";"";"NULL"\n;7;"4""";extra',
     f"sensor_id;equipment_id\n{OVERLONG};1\n{OVERLONG[1:]};1\n\t\n8;10\r",
     "equipment_id,sensor_id\r\n1,9\r\n",
     "equipment_id;sensor_id;sensor_id\n1;9;9\n",
@@ -51,7 +51,7 @@ LIST_FILES = [
 ]
 
 ODD_LINES = [
-    *["", "   ", "\t", "\t\t\t\t\t", "no tabs", '"quoted\ttext', "# 链路恢复", "﻿NA\tNA\tNone"],
+    *["", "   ", "\t", "\t\t\t\t\t", "no tabs", '"quoted\ttext', "# 链路恢复", "\ufeffNA\tNA\tNone"],
     *[log_line(time) for time in ("2020-1-5 9:1:2", "2020/01/05 09:01:02", "2020-01-05", "NA")],
     *[log_line(time) for time in ("2020-02-30 00:00:00", "2020-01-05T24:00:00", "1582-10-10")],
     *[log_line(time) for time in ("0000-01-01 00:00:00", "2020-01-05 23:59:60", "２０２０-01-05")],

@@ -60,13 +60,13 @@ def test_log_files_keep_every_line_that_is_not_blank(spark, tmp_path):
 
 
 def test_restored_logs_keep_a_leading_byte_order_mark(spark, tmp_path):
-    folder = restore_log_files(lines(spark, ["﻿x"]), str(tmp_path / "logs"))
-    assert_rows(read_log_files(spark, folder).select("log_date"), [("﻿x",)])
+    folder = restore_log_files(lines(spark, ["\ufeffx"]), str(tmp_path / "logs"))
+    assert_rows(read_log_files(spark, folder).select("log_date"), [("\ufeffx",)])
 
 
 def test_each_sensor_map_is_read_by_its_own_header(spark):
     texts = [
-        "﻿equipment_id;sensor_id\r\n1;10 \r\n\r\n2\r\nNA;010",
+        "\ufeffequipment_id;sensor_id\r\n1;10 \r\n\r\n2\r\nNA;010",
         '\n note;"sensor _id"; equipment_id \n"a;b";"x""y";"3";extra\n;"";None\n',
         "equipment_id;sensor_id\n",
     ]
