@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 
 from faultline.functions.times import epoch_micros
 
+# On a local disk Hadoop puts a hidden checksum beside each file, and then refuses to read a file
+# that someone has repaired by hand. These writer options turn that off.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def restore_log_files(log_lines: DataFrame, folder: str) -> str:
     """Write all archived lines to log files in the new ``folder`` and return it."""
     line = F.col("line_text")
     # Readers drop a byte order mark that starts a file. A blank line keeps it in its field.
     guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
-    log_lines.select(guarded).write.text(folder)
+    log_lines.select(guarded).write.options(**_NO_CHECKSUM_FILES).text(folder)
     return folder
 
 
@@ -25,9 +32,10 @@ def restore_export_files(files: DataFrame, folder: str, keep_ids: bool = False)
     """
     # The work is in creating files, not in their bytes, so even a small table needs all cores.
     spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-    subfolders = ["file_id"] if keep_ids else []
-    writer = spread.select(*subfolders, "file_text").write.partitionBy(*subfolders)
-    writer.option("maxRecordsPerFile", 1).text(folder, lineSep="\r\n")
+    # Without any subfolder, Spark can add an empty file, which would pass for a failed export.
+    subfolder = (F.col("file_id") if keep_ids else F.lit("any")).alias("file_id")
+    writer = spread.select(subfolder, "file_text").write.partitionBy("file_id")
+    writer.options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder, lineSep="\r\n")
     return folder
 
 

@@ -91,7 +91,7 @@ def test_catalog_store_creates_nothing_if_one_table_exists(spark):
     assert not database.has_table(LOG_TABLE)
 
 
-TEXTS = [None, "", " ", "a", "a ", "A", "ä", "🔧" * 100, "it's", "a"]
+TEXTS = [None, "", " ", "a", "a ", "A", "ä", "🔧" * 100, "it's", "a", "21", "21 ", "5", "99"]
 ROWS = (
     [
         (at("2020-03-01"), None, None, math.nan),

@@ -3,7 +3,7 @@
 import pytest
 
 from faultline.schemas import WHOLE_FILES
-from faultline.sources.archive import restore_log_files
+from faultline.sources.archive import restore_export_files, restore_log_files
 from faultline.sources.equipment_list import parse_equipment_lists
 from faultline.sources.failure_log import clean_lines, read_log_files, scrub_lines
 from faultline.sources.files import read_whole_files
@@ -64,6 +64,14 @@ def test_restored_logs_keep_a_leading_byte_order_mark(spark, tmp_path):
     assert_rows(read_log_files(spark, folder).select("log_date"), [("\ufeffx",)])
 
 
+def test_a_restored_export_can_be_repaired_by_hand(spark, tmp_path):
+    folder = restore_export_files(frame(spark, [(1, "[{")], WHOLE_FILES), f"{tmp_path}/lists")
+    [path] = tmp_path.glob("lists/*/part-*")
+    path.write_text('[{"code": "A"}]')
+    rows = parse_equipment_lists(read_whole_files(spark, folder)).rows
+    assert_rows(rows.select("code"), [("A",)])
+
+
 def test_each_sensor_map_is_read_by_its_own_header(spark):
     texts = [
         "\ufeffequipment_id;sensor_id\r\n1;10 \r\n\r\n2\r\nNA;010",
