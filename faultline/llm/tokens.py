@@ -9,7 +9,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 from pathlib import Path
 from string import ascii_letters
@@ -46,7 +46,7 @@ class EncodedDocuments(NamedTuple):
 class Vocabulary:
     """A tokenizer's definition, which tasks carry with them, and the id that ends a document."""
 
-    definition: str
+    definition: str = field(repr=False)
     end_id: int
     size: int
     cuts_at_words: bool
@@ -130,7 +130,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Encode ``texts`` in consecutive parts, which share the work on repeated pieces."""
         parts = [texts[span] for span in text_spans(texts, _SCAN_BYTES)]
-        if not self._vocabulary.cuts_at_words:
+        if not (self._vocabulary.cuts_at_words and flat_bytes(texts)[0].size):
             yield from map(self._encode_whole, parts)
             return
         pieces, first_pieces = zip(*map(self._cut, parts))
