@@ -67,14 +67,19 @@ def mix_sources(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """Every row as often as :func:`plan_mix` says, with all its columns unchanged."""
+    """Every row as often as :func:`plan_mix` says, with all its columns unchanged.
+
+    The rows come in a seeded random order, so that packing them doesn't fill a sequence with one
+    source or with the copies of one document. The join's own shuffle serves for that as well.
+    """
     keyed, row = with_row_key(docs, id_column)
     sized = _sizes(keyed, row, id_column, text_column, source_column)
     plan = _sample(sized, _targets(sized, weights, total_share, max_copies), seed)
     copies = unique_name("copies")
     taken = store(plan.where("copies > 0").select("row", "copies").toDF(row, copies))
     each_copy = F.explode(F.sequence(F.lit(1), copies))
-    return keyed.join(taken, row).withColumn(copies, each_copy).drop(row, copies)
+    mixed = keyed.repartition(row).join(taken, row).withColumn(copies, each_copy)
+    return mixed.sortWithinPartitions(F.xxhash64(F.lit(seed), row, copies)).drop(row, copies)
 
 
 def _source_key(column: str) -> Column:
