@@ -6,13 +6,12 @@ library, don't qualify, so the split is made explicit here.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.workspace import materialize
-
 # Several pieces per shuffle partition even out the pieces that hash to the same one.
 _PIECES_PER_PARTITION = 8
 
@@ -27,28 +26,62 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+class HotKeys:
+    """The keys that hold more than one piece's share of ``rows``, or of their summed ``weight``.
+
+    They are counted once, when a join first needs them. Several joins can share the result, and a
+    stored summary can stand in for rows that are costly to compute.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
+        self._rows = rows.select(_key(keys), (F.col(weight) if weight else F.lit(1)).alias("n"))
+
+    @cached_property
+    def pieces(self) -> DataFrame | None:
+        """Each hot ``_key`` with the ``_pieces`` that it needs, or None if no key is hot.
+
+        Shares add up to one, so there are fewer hot keys than pieces at any data size.
+        """
+        spark = self._rows.sparkSession
+        pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
+        # The roll-up adds the total, which sorts first.
+        counts = self._rows.rollup("_key").agg(F.sum("n").alias("n"))
+        largest = counts.orderBy(F.desc("n"), "_key").limit(pieces + 1)
+        largest = largest.select("_key.*", "n").toArrow()
+        sizes = largest["n"].to_pylist()
+        needed = [-(-size * pieces // sizes[0]) for size in sizes[1:] if size * pieces > sizes[0]]
+        if not needed:
+            return None
+        hot = largest.drop_columns("n").slice(1, len(needed))
+        listed = spark.createDataFrame(hot.append_column("_pieces", [needed]))
+        return listed.select(_key(hot.column_names), "_pieces")
+
+
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
     how: Literal["inner", "left"] = "inner",
-    hot: Literal["left", "right", "both"] = "left",
+    hot: Literal["left", "right", "both"] | HotKeys = "left",
 ) -> DataFrame:
     """Return the rows of ``left.join(right, on, how)``, whatever share of them one key holds.
 
-    ``hot`` names the side on which a key can have any number of rows. If an input is small enough,
-    Spark broadcasts it and no key is gathered anywhere. Otherwise one counting pass finds the hot
-    keys; their rows are salted, and only their partners on the other side are replicated. The salt
-    is a hash of the row, so materialize a hot side whose values a retry could change, such as
-    floating-point sums.
+    ``hot`` names the side on which a key can have any number of rows, or gives the left side's
+    :class:`HotKeys`. If an input is small enough, Spark broadcasts it and no key is gathered
+    anywhere. Otherwise the rows of hot keys are salted, and only their partners on the other side
+    are replicated. The salt is a hash of the row, so materialize a hot side whose values a retry
+    could change, such as floating-point sums.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
 
     right = right.dropna(subset=keys)
-    left_hot = _hot_keys(left, keys) if hot != "right" else None
-    right_hot = _hot_keys(right, keys) if hot != "left" else None
+    if isinstance(hot, HotKeys):
+        left_hot, right_hot = hot.pieces, None
+    else:
+        left_hot = HotKeys(left, keys).pieces if hot != "right" else None
+        right_hot = HotKeys(right, keys).pieces if hot != "left" else None
     salts = []
     if left_hot is not None:
         left = _salt(left, keys, left_hot, "_left_salt")
@@ -87,20 +120,12 @@ def split_by_key_size(
     return without_keys(rows, large_keys), skew_safe_join(rows, large_keys, keys)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that exceed one piece's share of the rows, and the pieces each needs.
-
-    Shares add up to one, so there are fewer hot keys than pieces at any data size.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.struct(*keys).alias("_key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(share * (partitions * _PIECES_PER_PARTITION)).alias("_pieces")
-    return materialize(counts.select("_key", pieces).where(F.col("_pieces") > 1))
+def _key(keys: Sequence[str]) -> Column:
+    return F.struct(*[F.col(key).alias(f"_{n}") for n, key in enumerate(keys)]).alias("_key")
 
 
 def _with_pieces(rows: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
-    marked = rows.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot_keys), "_key", "left")
+    marked = rows.withColumn("_key", _key(keys)).join(F.broadcast(hot_keys), "_key", "left")
     return marked.select(*rows.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
 
 

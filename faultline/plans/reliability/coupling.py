@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from faultline.functions.times import time_cell
 from faultline.operators.components import connected_components
-from faultline.operators.joins import skew_safe_join
+from faultline.operators.joins import HotKeys, skew_safe_join
 from faultline.operators.pagerank import page_rank
 from faultline.plans.fleet import assignments, attributable, mapped_machines
 from faultline.sources.dataset import Dataset
 from faultline.workspace import materialize
 
+_FOLLOWS_WITHIN = timedelta(minutes=10)
+
 
 def _with_sharing(sensor_map: DataFrame) -> DataFrame:
     """Each assignment with its sensor's ``first_machine`` and whether the sensor ``is_shared``."""
@@ -49,79 +51,109 @@ def cluster_machines(sensor_map: DataFrame) -> DataFrame:
     )
 
 
-def _couples(members: DataFrame, *keys: str) -> DataFrame:
-    """Each ``leader_id`` and ``follower_id`` whose rows agree on a sensor and on ``keys``."""
-    leaders = members.withColumnRenamed("equipment_id", "leader_id")
-    followers = members.withColumnRenamed("equipment_id", "follower_id")
-    joined = skew_safe_join(leaders, followers, ["sensor_id", *keys])
-    return joined.where("leader_id != follower_id").drop("sensor_id").distinct()
+class _Coupling:
+    """The shared sensors of a fleet, and when the machines that they couple failed on their own.
+
+    Only sensors that serve one machine give it times, since a shared one fails on all at once. Hot
+    sensors and machines are found once. Keys that hold a cell of time need no such care.
+    """
+
+    def __init__(self, failures: DataFrame, sensor_map: DataFrame, within: timedelta) -> None:
+        pairs = sensor_map.select("sensor_id", "equipment_id").dropna()
+        sensors = materialize(
+            pairs.groupBy("sensor_id").agg(
+                F.count("*").alias("rows"),
+                F.min("equipment_id").alias("equipment_id"),
+                F.expr("min(equipment_id) != max(equipment_id) AS is_shared"),
+            )
+        )
+        self._within = within
+        self._hubs = HotKeys(sensors, ["sensor_id"], "rows")
+        self._hot_machines = HotKeys(pairs, ["equipment_id"])
+        shared_sensors = sensors.where("is_shared").select("sensor_id")
+        self._shared = materialize(self._by_sensor(pairs, shared_sensors).distinct())
+
+        unshared = sensors.where("NOT is_shared").select("sensor_id", "equipment_id")
+        own_sensors = self._by_machine(unshared, mapped_machines(self._shared))
+        events = attributable(failures).select("sensor_id", "log_date")
+        self._times = materialize(
+            skew_safe_join(events, materialize(own_sensors), "sensor_id")
+            .select("equipment_id", "log_date", time_cell("log_date", within).alias("cell"))
+            .distinct()
+        )
+        activity = self._times.groupBy("equipment_id").agg(F.count("*").alias("n_times"))
+        self._members = materialize(self._by_machine(self._shared, activity, "left").fillna(0))
+
+    def _by_sensor(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        return skew_safe_join(left, right, "sensor_id", hot=self._hubs)
+
+    def _by_machine(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        return skew_safe_join(left, right, "equipment_id", how, hot=self._hot_machines)
+
+    def couples(self) -> DataFrame:
+        """Every ``leader_id`` and ``follower_id`` that share a sensor, with ``leader_times``."""
+        leaders = _as_role(self._members, "leader_id").withColumnRenamed("n_times", "leader_times")
+        return _different(self._by_sensor(leaders, _as_role(self._shared, "follower_id")))
+
+    def followed(self) -> DataFrame:
+        """How many of a leader's times a follower has ``followed``, for the couples with any.
+
+        Times are never paired: in calendar cells as wide as the time allowed, a time is followed
+        exactly if the other machine's last time in its cell is later, or its first time in the next
+        cell is soon enough.
+        """
+        replies = (
+            self._times.selectExpr(
+                "equipment_id",
+                "stack(2, cell, log_date, NULL, cell - 1, NULL, log_date) AS (cell, here, next)",
+            )
+            .groupBy("equipment_id", "cell")
+            .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
+        )
+        time = F.col("log_date")
+        return (
+            self._encounters(replies.select("equipment_id", "cell"))
+            .join(_as_role(replies, "follower_id"), ["follower_id", "cell"])
+            .join(_as_role(self._times, "leader_id"), ["leader_id", "cell"])
+            .where((F.col("last_here") > time) | (F.col("first_next") <= time + self._within))
+            .groupBy("leader_id", "follower_id")
+            .agg(F.count("*").alias("followed"))
+        )
 
+    def _encounters(self, active_cells: DataFrame) -> DataFrame:
+        """Coupled machines with each ``cell`` in which both may be active.
 
-def _encounters(shared: DataFrame, activity: DataFrame, active_cells: DataFrame) -> DataFrame:
-    """Coupled machines with each ``cell`` in which both may be active.
+        Listing every cell of a machine for every partner would multiply the work by the size of
+        the largest hub. Instead machines meet through their shared sensor, in the cells where they
+        are active. The sensor's busiest machine isn't listed at all, but assumed to be there.
+        """
+        busiest = self._members.groupBy("sensor_id").agg(
+            F.expr("max_by(equipment_id, (n_times, equipment_id)) AS busiest")
+        )
+        others = self._by_sensor(self._shared, busiest).where("equipment_id != busiest")
+        either = F.explode(F.array("equipment_id", "busiest")).alias("equipment_id")
+        present = self._by_machine(others, active_cells).select("sensor_id", "cell", either)
+        present = materialize(present.distinct())
+        leaders, followers = (_as_role(present, role) for role in ("leader_id", "follower_id"))
+        return _different(leaders.join(followers, ["sensor_id", "cell"]))
 
-    Listing every cell of a machine for every partner would multiply the work by the size of the
-    largest hub. Instead machines meet through their shared sensor, in the cells where they are
-    active. The sensor's busiest machine isn't listed at all, but simply assumed to be there.
-    """
-    busiest = (
-        skew_safe_join(shared, activity, "equipment_id")
-        .groupBy("sensor_id")
-        .agg(F.expr("max_by(equipment_id, (n_times, equipment_id)) AS busiest"))
-    )
-    others = skew_safe_join(shared, busiest, "sensor_id").where("equipment_id != busiest")
-    present = skew_safe_join(materialize(others), active_cells, "equipment_id").select(
-        "sensor_id", "cell", F.explode(F.array("equipment_id", "busiest")).alias("equipment_id")
-    )
-    return _couples(materialize(present.distinct()), "cell")
+
+def _as_role(rows: DataFrame, role: str) -> DataFrame:
+    return rows.withColumnRenamed("equipment_id", role)
+
+
+def _different(paired: DataFrame) -> DataFrame:
+    return paired.where("leader_id != follower_id").drop("sensor_id").distinct()
 
 
 def measure_cascades(
-    failures: DataFrame, sensor_map: DataFrame, within: timedelta = timedelta(minutes=10)
+    failures: DataFrame, sensor_map: DataFrame, within: timedelta = _FOLLOWS_WITHIN
 ) -> DataFrame:
-    """For coupled machines, how many failure times of one the other follows ``within`` a time.
-
-    Only sensors that serve one machine count, since a shared one fails on both at once. Times are
-    never paired: in calendar cells as wide as ``within``, a time is followed exactly if the other
-    machine's last time in its cell is later, or its first time in the next cell is soon enough.
-    """
-    pairs = _with_sharing(sensor_map)
-    shared = pairs.where("is_shared").select("sensor_id", "equipment_id")
-    own_sensors = materialize(
-        skew_safe_join(pairs.where("NOT is_shared"), mapped_machines(shared), "equipment_id")
-    )
-    events = attributable(failures).select("sensor_id", "log_date")
-    times = materialize(
-        skew_safe_join(events, own_sensors, "sensor_id")
-        .select("equipment_id", "log_date", time_cell("log_date", within).alias("cell"))
-        .distinct()
-    )
-    activity = times.groupBy("equipment_id").agg(F.count("*").alias("n_times"))
-    replies = materialize(
-        times.selectExpr(
-            "equipment_id",
-            "stack(2, cell, log_date, NULL, cell - 1, NULL, log_date) AS (cell, here, next)",
-        )
-        .groupBy("equipment_id", "cell")
-        .agg(F.max("here").alias("last_here"), F.min("next").alias("first_next"))
-    )
-    encounters = _encounters(shared, activity, replies.select("equipment_id", "cell"))
-
-    def as_role(rows: DataFrame, role: str) -> DataFrame:
-        return rows.withColumnRenamed("equipment_id", role)
-
-    offered = skew_safe_join(encounters, as_role(replies, "follower_id"), ["follower_id", "cell"])
-    time = F.col("log_date")
-    followed = (
-        skew_safe_join(as_role(times, "leader_id"), offered, ["leader_id", "cell"])
-        .where((F.col("last_here") > time) | (F.col("first_next") <= time + within))
-        .groupBy("leader_id", "follower_id")
-        .agg(F.count("*").alias("followed"))
-    )
-    leader_times = activity.toDF("leader_id", "leader_times")
+    """For coupled machines, how many failure times of one the other follows ``within`` a time."""
+    coupling = _Coupling(failures, sensor_map, within)
     return (
-        skew_safe_join(_couples(shared), leader_times, "leader_id", "left")
-        .join(followed, ["leader_id", "follower_id"], "left")
+        coupling.couples()
+        .join(coupling.followed(), ["leader_id", "follower_id"], "left")
         .fillna(0)
         .withColumn("follow_rate", F.try_divide("followed", "leader_times"))
     )
@@ -148,4 +180,5 @@ def failure_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_source_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coupled machines, scored as likely origins of failures that spread."""
-    return rank_sources(failure_cascades(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return rank_sources(_Coupling(data.failures, data.sensor_map, _FOLLOWS_WITHIN).followed())
