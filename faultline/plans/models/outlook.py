@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.times import DAY, FIRST_PLAUSIBLE_DAY, time_literal
+from faultline.functions.times import DAY, FIRST_PLAUSIBLE_DAY, is_plausible
 from faultline.plans.fleet import group_days, machine_days, mapped_machines
 from faultline.plans.models.logistic import fit_logistic, probability
 from faultline.sources.dataset import Dataset, FleetTables
@@ -27,20 +27,15 @@ _FEATURES = (
 
 
 def daily_histories(
-    failures: DataFrame,
-    sensor_map: DataFrame,
-    first_day: date,
-    last_day: date,
-    memory_days: int = 365,
+    failures: DataFrame, sensor_map: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """One row per machine and ``log_day``: whether it ``failed``, and how it fared before.
 
-    A machine's rows end on ``last_day``. They start after its first failure in the ``memory_days``
-    before ``first_day``, or on ``first_day`` if it had none.
+    A machine's rows end on ``last_day``. They start after its first failure, however long ago, or
+    on ``first_day`` if it had none before. Times of clocks that were reset say nothing about a day.
     """
-    remembered = F.col("log_date") >= time_literal(first_day - memory_days * DAY)
     failure_days = (
-        machine_days(failures.where(remembered), sensor_map)
+        machine_days(failures.where(is_plausible("log_date")), sensor_map)
         .groupBy("equipment_id")
         .agg(F.collect_list("log_day").alias("failure_days"))
     )

@@ -1,6 +1,6 @@
 """Models are accurate on held-out data, don't peek at it, and cope with odd rows."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from faultline.definitions import sql_definition
 from faultline.plans.models import missing_values, outlook
 from faultline.plans.models.failure_modes import cluster_failure_modes, find_modes
 from faultline.plans.models.sensor_placement import infer_sensor_equipment, suggest_machines
+from faultline.schemas import FAILURE, SENSOR_MAP
 from faultline.sources.dataset import Dataset
 from tests.brute_force import area_under_roc
 from tests.helpers import assert_rows, at, frame, log_line, sql_rows, write_dataset
@@ -48,6 +49,14 @@ def test_next_day_model_covers_every_machine_and_day(spark, awkward_dir):
     assert_rows(valid, sql_rows(awkward_dir, statement))
 
 
+def test_old_failure_days_still_count_in_the_long_run(spark):
+    days = [(at("2017-01-01") + timedelta(days=day), "1", None, None) for day in range(578)]
+    sensor_map = frame(spark, [("troubled", "1"), ("sound", "2")], SENSOR_MAP)
+    histories = outlook.daily_histories(frame(spark, days, FAILURE), sensor_map, MARCH_1, MARCH_1)
+    scored = histories.where(F.col("log_day") == MARCH_1).select("equipment_id", "long_run")
+    assert_rows(scored, [("troubled", 0.0), ("sound", -1.5)])
+
+
 def group_day_counts(data_dir):
     source = sql_definition("group_failures")
     rows = sql_rows(data_dir, f"SELECT group_name, log_day, count(*) FROM ({source}) GROUP BY ALL")
@@ -174,6 +183,27 @@ def test_sensors_hidden_from_the_map_are_placed_on_their_machines(spark, sample_
     assert len(rows) > 100 and right.mean() >= 0.9 and right[confident].mean() >= 0.97
 
 
+def test_renaming_sensors_changes_no_suggestion(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+
+    def renamed(rows):
+        return rows.withColumn("sensor_id", F.translate("sensor_id", "0123456789", "9876543210"))
+
+    again = suggest_machines(renamed(data.failures), renamed(data.sensor_map))
+    assert_rows(renamed(again), suggest_machines(data.failures, data.sensor_map).collect())
+
+
+def test_a_sibling_is_found_among_many_sensors_that_fail_in_the_same_second(spark):
+    rows, pairs = [], [("right", "9000")]
+    for day in range(30):
+        others = [f"{day}-{number}" for number in range(20)]
+        pairs += [(f"machine {sensor}", sensor) for sensor in others]
+        time = at("2020-01-01") + timedelta(days=day)
+        rows += [(time, sensor, 20.0, 1.0) for sensor in ("stray", "9000", *others)]
+    [row] = suggest_machines(frame(spark, rows, FAILURE), frame(spark, pairs, SENSOR_MAP)).collect()
+    assert row == ("stray", 30, "right", 30, pytest.approx(1, abs=0.1))
+
+
 def test_a_stray_sensor_without_neighbours_gets_no_suggestion(spark, tmp_path):
     reports = [
         ("2020-01-01 10:00:00", "stray", 20.0),
