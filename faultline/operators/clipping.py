@@ -1,14 +1,18 @@
 """Sigma clipping per key: drop values far from the mean until none is left to drop."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.operators.joins import skew_safe_join, split_by_key_size
 from faultline.workspace import materialize
 
 _RESULT = "n_kept bigint, n_removed bigint, mean double, sd double"
+# A value exactly on the limit stays. This margin keeps rounding errors from pushing it over.
+_ROUNDING_MARGIN = 1e-10
 
 
 def sigma_clip(
@@ -22,11 +26,19 @@ def sigma_clip(
     if sigmas < 1:
         raise ValueError("A limit below one standard deviation could remove every value")
     small, large = split_by_key_size(materialize(counts), [key], max_values_per_task)
-    clipped = _clip_in_tasks(small, key, sigmas)
-    return clipped if large is None else clipped.unionByName(_clip_by_passes(large, key, sigmas))
+    limit = sigmas**2 * (1 + _ROUNDING_MARGIN)
+
+    # The one test of both paths, for arrays and columns alike. It needs no root and no division.
+    def is_extreme(distance, n, sum_of_squares):
+        return distance * distance * (n - 1) > limit * sum_of_squares
+
+    clipped = _clip_in_tasks(small, key, is_extreme)
+    if large is None:
+        return clipped
+    return clipped.unionByName(_clip_by_passes(large, key, is_extreme))
 
 
-def _clip_in_tasks(counts: DataFrame, key: str, sigmas: float) -> DataFrame:
+def _clip_in_tasks(counts: DataFrame, key: str, is_extreme: Callable) -> DataFrame:
     # Nested, so that it travels to the executors whole and they need not import this package.
     def clip(batches):
         for batch in batches:
@@ -40,12 +52,13 @@ def _clip_in_tasks(counts: DataFrame, key: str, sigmas: float) -> DataFrame:
                 origin = np.maximum.reduceat(np.where(weights > 0, values, -np.inf), starts)
                 shifted = np.where(weights > 0, values - origin.repeat(lengths), 0)
                 mean = np.add.reduceat(weights * shifted, starts) / n
-                distance = np.abs(shifted - mean.repeat(lengths))
-                sd = np.sqrt(np.add.reduceat(weights * distance**2, starts) / np.maximum(n - 1, 1))
-                removed = (weights > 0) & (distance > sigmas * sd.repeat(lengths))
+                distance = np.where(weights > 0, shifted - mean.repeat(lengths), 0)
+                squares = np.add.reduceat(weights * distance**2, starts)
+                removed = is_extreme(distance, n.repeat(lengths), squares.repeat(lengths))
                 if not removed.any():
                     break
                 weights = np.where(removed, 0, weights)
+            sd = np.sqrt(squares / np.maximum(n - 1, 1))
             result = {"n_kept": n, "n_removed": n_all - n, "mean": origin + mean, "sd": sd}
             yield pa.record_batch({key: batch[key], **result})
 
@@ -54,29 +67,30 @@ def _clip_in_tasks(counts: DataFrame, key: str, sigmas: float) -> DataFrame:
     return arrays.mapInArrow(clip, f"{key} {dict(counts.dtypes)[key]}, {_RESULT}")
 
 
-def _clip_by_passes(counts: DataFrame, key: str, sigmas: float) -> DataFrame:
+def _clip_by_passes(counts: DataFrame, key: str, is_extreme: Callable) -> DataFrame:
     """The kept values are always a range, so each pass only narrows two bounds per key."""
-    counts = materialize(counts)
-    bounds = counts.groupBy(key).agg(
-        F.sum("n").alias("n_all"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
+
+    def is_removed(value: str) -> Column:
+        return is_extreme(F.col(value) - F.col("mean"), F.col("n_kept"), F.col("squares"))
+
+    def within(state: DataFrame) -> DataFrame:
+        return skew_safe_join(counts, state, key).where("value BETWEEN low AND high")
+
+    kept = counts = materialize(counts)
     while True:
-        kept = skew_safe_join(counts, bounds, key).where("value BETWEEN low AND high")
-        means = kept.groupBy(key, "n_all").agg(
+        means = kept.groupBy(key).agg(
             F.sum("n").alias("n_kept"),
             F.expr("sum(n * value) / sum(n)").alias("mean"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
-        sd = "if(low = high, 0, sqrt(sum(n * pow(value - mean, 2)) / (n_kept - 1)))"
-        state = materialize(
-            skew_safe_join(counts, materialize(means), key)
-            .where("value BETWEEN low AND high")
-            .groupBy(*means.columns)
-            .agg(F.expr(sd).alias("sd"))
-        )
-        reach = F.when(F.col("sd") > 0, sigmas * F.col("sd"))
-        low, high = F.greatest("low", F.col("mean") - reach), F.least("high", F.col("mean") + reach)
-        if state.where((low > F.col("low")) | (high < F.col("high"))).isEmpty():
-            return state.selectExpr(key, "n_kept", "n_all - n_kept AS n_removed", "mean", "sd")
-        bounds = state.select(key, "n_all", low.alias("low"), high.alias("high"))
+        squares = F.expr("sum(n * pow(value - mean, 2)) AS squares")
+        state = materialize(within(materialize(means)).groupBy(*means.columns).agg(squares))
+        if state.where(is_removed("low") | is_removed("high")).isEmpty():
+            break
+        kept = within(state).where(~is_removed("value"))
+    sd = "if(low = high, 0, sqrt(squares / (n_kept - 1))) AS sd"
+    totals = counts.groupBy(key).agg(F.sum("n").alias("n_all"))
+    return state.join(totals, key).selectExpr(
+        key, "n_kept", "n_all - n_kept AS n_removed", "mean", sd
+    )

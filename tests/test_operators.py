@@ -93,6 +93,15 @@ def test_clipping_agrees_for_small_and_large_keys(spark, samples):
     assert_rows(sigma_clip(counts, "k", max_values_per_task=60), expected)
 
 
+@pytest.mark.parametrize("max_values_per_task", [1, 100])
+def test_values_exactly_on_the_limit_stay_in_both_paths(spark, max_values_per_task):
+    reaches = {"a": 31.0, "b": 53.0, "c": 0.07}
+    rows = [(key, 100 + step * reaches[key]) for key in reaches for step in [-1, 1, *[0] * 17]]
+    counts = value_counts(frame(spark, rows, "k string, x double"), ["k"], "x")
+    expected = [(key, 19, 0, 100.0, reach / 3) for key, reach in reaches.items()]
+    assert_rows(sigma_clip(counts, "k", max_values_per_task=max_values_per_task), expected)
+
+
 def test_weibull_fit_holds_for_extreme_samples(spark, draw):
     groups = {
         "wear": [draw.weibullvariate(100, 4) for _ in range(3000)],
