@@ -119,6 +119,9 @@ BAD_LISTS = {
     '[{"code": "A"}, {"co': "invalid JSON",
     '[{"code": "A"}] and more': "invalid JSON",
     '[{"code": "A"}]]}': "invalid JSON",
+    '[{"equipment_id":1}]], "x": [1': "invalid JSON",
+    '[{"equipment_id":2}]], "closed": true} junk': "invalid JSON",
+    '[]], "arrays": [[{"equipment_id":3}]': "invalid JSON",
     '[{"code": "A"},]': "invalid JSON",
     "[{'code': 'A'}]": "invalid JSON",
     '[{"code": NaN}]': "invalid JSON",
