@@ -4,14 +4,17 @@ A move makes one machine the sensor's only one, or takes the sensor off if it na
 moves the later ``moved_at`` wins, and at equal times the greater ``move_id``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.months import year_month
-from faultline.functions.times import day_of
+from faultline.functions.times import DAY, HOUR, day_of, in_units, is_plausible, time_literal
 from faultline.operators.joins import skew_safe_join, without_keys
+from faultline.operators.ranking import running_totals
 from faultline.operators.timelines import as_of_join, equal_runs
-from faultline.plans.fleet import assignments, count_failures, sensor_days, sum_failures
+from faultline.plans.fleet import assignments, attributable, count_failures, sum_failures
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.archive import delivery_number
 from faultline.sources.dataset import Dataset
@@ -100,25 +103,79 @@ def charge_failures(failures: DataFrame, moves: DataFrame, sensor_map: DataFrame
     )
 
 
-def compare_around_moves(failures: DataFrame, moves: DataFrame, days: int = 14) -> DataFrame:
-    """A sensor's failures in the ``days`` before and after each day that it moved to a machine."""
-    arrivals = (
-        _winning_moves(moves.withColumn("day", day_of("moved_at")), "sensor_id", "day")
-        .where("equipment_id IS NOT NULL")
-        .select("sensor_id", day_of("moved_at").alias("log_day"), "equipment_id")
+def real_changes(moves: DataFrame, sensor_map: DataFrame) -> DataFrame:
+    """The moves that change a sensor's machine, with the ``previous_equipment_id``.
+
+    Before its first move a sensor is where the map has it. The previous machine is null if that is
+    none or several. ``since`` and ``until`` are the times of its adjacent changes, if any.
+    """
+    moved = _winning_moves(moves, "sensor_id", "moved_at").drop("move_id")
+    stored = assignments(sensor_map).groupBy("sensor_id")
+    places = stored.agg(
+        F.expr("if(count(*) = 1, min(equipment_id), NULL) AS equipment_id"),
+        F.expr("if(count(*) > 1, true, NULL) AS is_shared"),
+    )
+    # The map counts as a move before all dates. No real move repeats one to several machines.
+    dawn = time_literal(date.min)
+    stays = materialize(
+        moved.select("sensor_id")
+        .distinct()
+        .join(places, "sensor_id", "left")
+        .withColumn("moved_at", dawn - DAY)
+        .unionByName(moved, allowMissingColumns=True)
+        .transform(equal_runs, "sensor_id", "moved_at", ["equipment_id", "is_shared"])
     )
-    by_day = Window.partitionBy("sensor_id").orderBy(F.unix_date("log_day"))
+
+    begun = stays.selectExpr(
+        "sensor_id", "started_at AS moved_at", "equipment_id", "next_started_at AS until"
+    )
+    ended = stays.select(
+        "sensor_id",
+        F.col("next_started_at").alias("moved_at"),
+        F.col("equipment_id").alias("previous_equipment_id"),
+        F.when(F.col("started_at") >= dawn, F.col("started_at")).alias("since"),
+    )
+    return ended.join(begun, ["sensor_id", "moved_at"])
+
+
+def compare_around_moves(
+    failures: DataFrame, moves: DataFrame, sensor_map: DataFrame, span: timedelta = 14 * DAY
+) -> DataFrame:
+    """A sensor's failures within ``span`` before and from each of its :func:`real_changes`.
+
+    A window stops at the sensor's adjacent change, so it tells of one machine. ``hours_before`` and
+    ``hours_after`` say how much of it lies in the days that the log covers; compare rates by them.
+    """
+    moved_at = F.col("moved_at")
+    changes = real_changes(moves, sensor_map).withColumns(
+        {"since": F.greatest("since", moved_at - span), "until": F.least("until", moved_at + span)}
+    )
+    edges = ("since", "moved_at", "until")
+    marks = changes.select("*", F.explode(F.array(*edges)).alias("log_date"))
+    instants = count_failures(attributable(failures), "sensor_id", "log_date")
+    of_movers = skew_safe_join(instants, moves.select("sensor_id").distinct(), "sensor_id")
+    timeline = marks.unionByName(of_movers, allowMissingColumns=True).fillna(0)
+    # A mark weighs nothing and sorts first, so its running total is what came strictly before it.
+    counted = running_totals(timeline, ["sensor_id"], ["log_date", "failures"], ["failures"])
+    opening, middle, closing = (
+        F.max(F.when(F.col("log_date") == F.col(edge), F.col("failures_so_far"))) for edge in edges
+    )
+
+    trusted = failures.where(is_plausible("log_date") & F.expr("log_date <= loaded_at"))
+    days = F.min(day_of("log_date")), F.date_add(F.max(day_of("log_date")), 1)
+    logged = trusted.agg(F.array(*days).cast("array<timestamp_ntz>")).scalar()
+
+    def hours(start: str, end: str) -> Column:
+        first, last = (F.coalesce(logged[side], moved_at) for side in (0, 1))
+        return F.greatest(in_units(F.least(end, last) - F.greatest(start, first), HOUR), F.lit(0.0))
+
     return (
-        arrivals.unionByName(sensor_days(failures), allowMissingColumns=True)
-        .select(
-            "sensor_id",
-            F.col("log_day").alias("move_day"),
-            "equipment_id",
-            F.sum("failures").over(by_day.rangeBetween(-days, -1)).alias("failures_before"),
-            F.sum("failures").over(by_day.rangeBetween(1, days)).alias("failures_after"),
-        )
-        .where("equipment_id IS NOT NULL")
-        .fillna(0)
+        counted.where("failures = 0")
+        .groupBy("sensor_id", "moved_at", "previous_equipment_id", "equipment_id", "since", "until")
+        .agg((middle - opening).alias("failures_before"), (closing - middle).alias("failures_after"))
+        .withColumn("hours_before", hours("since", "moved_at"))
+        .withColumn("hours_after", hours("moved_at", "until"))
+        .drop("since", "until")
     )
 
 
@@ -150,4 +207,4 @@ def failures_by_assignment_time(spark: SparkSession, data_dir: str) -> DataFrame
 def sensor_move_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sensor's failures two weeks before and after each move: did the fault move with it?"""
     data = Dataset(spark, data_dir)
-    return compare_around_moves(data.failures, data.sensor_moves)
+    return compare_around_moves(data.failures, data.sensor_moves, data.sensor_map)

@@ -11,6 +11,7 @@ from faultline.functions.times import SECOND, day_of, is_plausible, whole_units
 from faultline.operators.quantiles import nearest_rank, order_statistics, value_counts
 from faultline.plans.fleet import count_failures
 from faultline.sources.dataset import Dataset
+from faultline.workspace import materialize
 
 
 def load_delays(failures: DataFrame, late_after: timedelta = timedelta(days=2)) -> DataFrame:
@@ -36,17 +37,31 @@ def load_delays(failures: DataFrame, late_after: timedelta = timedelta(days=2))
 
 
 def completeness(failures: DataFrame, waits: Sequence[int] = (0, 1, 3, 7, 14, 30)) -> DataFrame:
-    """Per month and wait: its failures loaded up to ``days_waited`` days after its last day."""
-    days_late = F.date_diff(day_of("loaded_at"), F.last_day(day_of("log_date"))).alias("days_late")
+    """Per month and wait: its failures loaded up to ``days_waited`` days after its last day.
+
+    They are null for a wait that had not ended by the latest load. A month ``is_open`` until its
+    longest wait has ended; more is still to come for it, so its shares are too high.
+    """
+    month_end = F.last_day(day_of("log_date")).alias("month_end")
+    loads = materialize(count_failures(failures, month_end, day_of("loaded_at").alias("load_day")))
+    days_passed = F.date_diff(loads.agg(F.max("load_day")).scalar(), "month_end")
+    known = F.when(days_passed > F.col("days_waited"), F.col("known"))
     return (
-        count_failures(failures.where(is_plausible("log_date")), year_month("log_date"), days_late)
+        loads.where("month_end IS NOT NULL")
         .withColumn("days_waited", F.explode(F.lit(list(waits))))
-        .groupBy("year_month", "days_waited")
+        .groupBy("month_end", "days_waited")
         .agg(
-            F.expr("sum(if(days_late <= days_waited, failures, 0)) AS known_failures"),
-            F.sum("failures").alias("final_failures"),
+            F.expr("sum(if(date_diff(load_day, month_end) <= days_waited, failures, 0)) AS known"),
+            F.sum("failures").alias("stored_failures"),
+        )
+        .select(
+            year_month("month_end"),
+            "days_waited",
+            known.alias("known_failures"),
+            "stored_failures",
+            (known / F.col("stored_failures")).alias("known_share"),
+            (days_passed <= max(waits)).alias("is_open"),
         )
-        .withColumn("known_share", F.col("known_failures") / F.col("final_failures"))
     )
 
 
@@ -74,7 +89,7 @@ def load_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's final count a report would have shown some days after month end."""
+    """How much of each month's failures a report would have shown some days after month end."""
     return completeness(Dataset(spark, data_dir).failures)
 
 
