@@ -13,6 +13,7 @@ from faultline.functions.times import day_of, time_literal
 from faultline.operators.joins import skew_safe_join
 from faultline.plans.fleet import attributable
 from faultline.schemas import FAILURE
+from faultline.sinks.month_folders import MonthFolders
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset
 from faultline.sources.failure_log import clean_lines
@@ -104,10 +105,9 @@ def insert_new_failures(table: VersionedTable, incoming: DataFrame) -> DataFrame
     return new_rows
 
 
-def replace_month(table: VersionedTable, log_lines: DataFrame, month: Month) -> None:
-    """Replace one month of a monthly table by that month's log lines, even if there are none."""
-    rows = with_month(clean_lines(log_lines).where(month.holds("log_date")))
-    table.replace_partitions(rows, [month.number])
+def replace_month(table: MonthFolders, log_lines: DataFrame, month: Month) -> None:
+    """Replace one month of a table by that month's log lines, even if there are none."""
+    table.replace(with_month(clean_lines(log_lines).where(month.holds("log_date"))), [month.number])
 
 
 def _add_up_days(days: DataFrame) -> DataFrame:
@@ -186,7 +186,7 @@ def merge_new_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_month(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
     """Store the failures by month, reload one month from the logs and summarise every month."""
     data = Dataset(spark, data_dir)
-    table = monthly_table(spark, new_folder(spark, "failures_by_month"))
+    table = MonthFolders(spark, new_folder(spark, "failures_by_month"), FAILURE)
     table.replace(with_month(data.failures.select(*FAILURE.names)))
     replace_month(table, data.log_lines, month)
     by_month = table.read().groupBy("year_month")

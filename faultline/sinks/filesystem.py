@@ -1,10 +1,16 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def partition_name(column: str, value: int | bool | None) -> str:
+    """The name of the folder in which Spark keeps the rows with this value."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else str(value).lower()}"
+
+
 class Folder:
     """A folder, reached with the session's Hadoop settings. Names are relative to it."""
 
@@ -26,15 +32,21 @@ class Folder:
         entries = self._system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that fit a glob. They can stand for names."""
+        entries = self._system.globStatus(self._path(pattern))
+        return [entry.getPath().toString() for entry in entries]
+
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._path(name))
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename without replacing anything."""
-        if self.exists(new_name):
-            raise FileExistsError(f"{self._root}/{new_name}")
-        if not self._system.rename(self._path(name), self._path(new_name)):
-            raise OSError(f"Could not rename {name} to {new_name} in {self._root}")
+    def rename(self, name: str, new_name: str, into: "Folder | None" = None) -> None:
+        """Rename without replacing anything, within this folder or ``into`` another."""
+        target = (into or self)._path(new_name)
+        if self._system.exists(target):
+            raise FileExistsError(str(target))
+        if not self._system.rename(self._path(name), target):
+            raise OSError(f"Could not rename {self._path(name)} to {target}")
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._path(name))) as stream:
@@ -42,7 +54,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all."""
-        draft = f"{name}.draft"
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
         with closing(self._system.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
         self.rename(draft, name)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faultline.sinks.filesystem import Folder
+from faultline.sinks.filesystem import Folder, partition_name
 
 _MANIFEST = "_manifest.json"
 _VERSION = "version="
@@ -35,6 +35,8 @@ class VersionedTable:
         self.path = path
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._last_started = max(self._versions(), default=0)
+        self._latest: dict = {}
         self.partition_by = self._manifest().get("partition_by", partition_by)
         if partition_by not in (None, self.partition_by):
             raise ValueError(f"The table at {path} is not divided by {partition_by}")
@@ -43,6 +45,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._manifest())
 
+    @property
+    def version(self) -> int:
+        """The number of the latest change, or 0."""
+        return self._manifest().get("version", 0)
+
     @property
     def progress(self) -> int | None:
         """The bookmark of the latest change that gave one."""
@@ -53,9 +60,11 @@ class VersionedTable:
         reached = self.progress
         return reached is not None and reached >= progress
 
-    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
-        """A snapshot of the table, or of some partitions. Later changes don't affect it."""
-        manifest = self._manifest()
+    def read(
+        self, partitions: Iterable[PartitionValue] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """A snapshot of the table or of some partitions, as of now or of an earlier ``version``."""
+        manifest = self._manifest() if version is None else self._manifest_of(version)
         if not manifest:
             raise FileNotFoundError(f"No table at {self.path}")
         schema = StructType.fromJson(manifest["schema"])
@@ -101,6 +110,11 @@ class VersionedTable:
             merged = combine(self.read(touched).unionByName(changes))
             self.replace_partitions(merged, touched, progress)
 
+    def revert(self, version: int) -> None:
+        """Make the table again what it was at ``version``. No rows are written."""
+        if version != self.version:
+            self._publish({**self._manifest_of(version), "version": self._last_started + 1})
+
     def compact(self) -> None:
         """Rewrite the table as a single version, after many small appends."""
         self.replace(self.read())
@@ -127,8 +141,7 @@ class VersionedTable:
         """A test for the folders that hold the given partitions."""
         if self.partition_by is None:
             raise ValueError(f"The table at {self.path} has no partitions")
-        values = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v).lower() for v in partitions]
-        endings = tuple(f"/{self.partition_by}={value}" for value in values)
+        endings = tuple(f"/{partition_name(self.partition_by, value)}" for value in partitions)
         return lambda folder: folder.endswith(endings)
 
     def _versions(self) -> list[int]:
@@ -137,11 +150,20 @@ class VersionedTable:
         return sorted((int(name.removeprefix(_VERSION)) for name in names), reverse=True)
 
     def _manifest(self) -> dict:
-        for version in self._versions():
-            name = f"{_VERSION}{version}/{_MANIFEST}"
-            if self._folder.exists(name):
-                return json.loads(self._folder.read_text(name))
-        return {}
+        """The latest manifest. Only versions newer than the last one seen are looked at."""
+        while self._folder.exists(f"{_VERSION}{self._last_started + 1}"):
+            self._last_started += 1
+        unseen = range(self._last_started, self._latest.get("version", 0), -1)
+        self._latest = next(filter(None, map(self._manifest_of, unseen)), self._latest)
+        return self._latest
+
+    def _manifest_of(self, version: int) -> dict:
+        name = f"{_VERSION}{version}/{_MANIFEST}"
+        return json.loads(self._folder.read_text(name)) if self._folder.exists(name) else {}
+
+    def _publish(self, manifest: dict) -> None:
+        name = f"{_VERSION}{manifest['version']}/{_MANIFEST}"
+        self._folder.publish_text(name, json.dumps(manifest))
 
     def _commit(self, rows: DataFrame, drops: Callable[[str], bool], progress: int | None) -> None:
         before = self._manifest()
@@ -150,7 +172,7 @@ class VersionedTable:
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table at {self.path}")
 
-        version = max(self._versions(), default=0) + 1
+        version = self._last_started + 1
         rows.write.parquet(f"{self.path}/{_VERSION}{version}", partitionBy=self.partition_by)
         manifest = {
             "version": version,
@@ -159,4 +181,4 @@ class VersionedTable:
             "folders": kept + self._folders_of(version),
             "progress": before.get("progress") if progress is None else progress,
         }
-        self._folder.publish_text(f"{_VERSION}{version}/{_MANIFEST}", json.dumps(manifest))
+        self._publish(manifest)
