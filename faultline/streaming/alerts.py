@@ -7,16 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.functions.times import HOUR, MICROSECOND, epoch_micros
+from faultline.functions.times import HOUR, epoch_micros
 from faultline.operators.throttling import throttle
 from faultline.operators.timelines import trailing_sums
-from faultline.plans.fleet import on_machines, sum_failures
+from faultline.plans.fleet import count_failures, on_machines, sum_failures
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset
 from faultline.streaming.arrivals import FAILURE_DEADLINE, Deadline, Replay
-from faultline.streaming.sinks import write_batches
+from faultline.streaming.sinks import SettlingTable, write_batches
 from faultline.workspace import materialize, new_folder
 
+_END_OF_TIME = 2**63 - 1
+
 
 class AlertRule(NamedTuple):
     """Alert at ``min_failures`` failures ``within`` a time, then stay ``quiet`` for a while."""
@@ -31,7 +33,8 @@ class AlertMonitor:
 
     A late row could move an alert, and with it all later ones. An instant is therefore judged only
     once its deadline has passed, so no alert is ever withdrawn. The alert table's progress is the
-    first instant, in microseconds, that has not been judged.
+    first instant, in microseconds, that has not been judged. An alert settles when its quiet time
+    is over, and no batch reads it again.
     """
 
     def __init__(
@@ -41,7 +44,7 @@ class AlertMonitor:
         rule: AlertRule = AlertRule(),
         deadline: Deadline = FAILURE_DEADLINE,
     ) -> None:
-        self.alerts = VersionedTable(spark, f"{folder}/alerts")
+        self.alerts = SettlingTable(spark, f"{folder}/alerts")
         self._recent = VersionedTable(spark, f"{folder}/recent_counts")
         self._rule = rule
         self._deadline = deadline
@@ -50,32 +53,32 @@ class AlertMonitor:
         """Append the alerts that the arriving ``failures`` make certain."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            events = on_machines(batch, sensor_map, summarised=False).drop("sensor_id")
+            if self.alerts.has_reached(_END_OF_TIME):
+                raise RuntimeError("This monitor was finished and can judge no further failures")
+            instants = count_failures(batch, "sensor_id", "log_date")
+            events = on_machines(instants, sensor_map, summarised=False).drop("sensor_id")
             if self._recent.exists:
                 events = self._recent.read().unionByName(events)
             counts = materialize(sum_failures(events, "equipment_id", "log_date"))
-            closed_before = F.max("log_date") - self._deadline.delay
-            self._judge(counts, closed_before)
+            closed_before = epoch_micros(F.max("log_date") - self._deadline.delay)
+            self._judge(counts, counts.agg(closed_before).first()[0])
             still_needed = self._is_unjudged(F.col("log_date") + self._rule.within)
             self._recent.replace(counts.where(still_needed), progress=batch_id)
 
         on_time = failures.where(self._deadline.is_met)
-        return write_batches(
-            on_time.selectExpr("sensor_id", "log_date", "1L AS failures"), self._recent, write
-        )
+        return write_batches(on_time.select("sensor_id", "log_date"), self._recent, write)
 
     def finish(self) -> None:
-        """Judge the remaining instants too. Call this when no further failures will come."""
-        self._judge(self._recent.read(), F.max("log_date") + MICROSECOND)
+        """Judge the remaining instants too. Failures that arrive after this are an error."""
+        self._judge(self._recent.read(), _END_OF_TIME)
 
     def _is_unjudged(self, time: Column) -> Column:
         judged_before = self.alerts.progress
         return F.lit(True) if judged_before is None else epoch_micros(time) >= judged_before
 
-    def _judge(self, counts: DataFrame, before: Column) -> None:
-        """Append the alerts of the unjudged instants before an aggregate of ``counts``."""
+    def _judge(self, counts: DataFrame, until: int | None) -> None:
+        """Add the alerts of the unjudged instants before the microsecond ``until``."""
         rule, time = self._rule, F.col("log_date")
-        until = counts.agg(epoch_micros(before)).first()[0]
         if until is not None and self.alerts.has_reached(until):
             return
         candidates = (
@@ -84,12 +87,11 @@ class AlertMonitor:
             .where(F.col("recent") >= rule.min_failures)
             .selectExpr("equipment_id", "log_date AS alert_at", "recent AS failures")
         )
-        alert_at = F.col("alert_at")
         if self.alerts.exists:
-            still_quiet = self.alerts.read().where(self._is_unjudged(alert_at + rule.quiet))
-            candidates = candidates.unionByName(still_quiet)
+            candidates = candidates.unionByName(self.alerts.read([False]).drop("settled"))
+        is_over = epoch_micros(F.col("alert_at") + rule.quiet) <= F.lit(until)
         alerts = throttle(candidates, "equipment_id", "alert_at", rule.quiet)
-        self.alerts.append(alerts.where(self._is_unjudged(alert_at)), progress=until)
+        self.alerts.replace_partitions(alerts.withColumn("settled", is_over), [False], until)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
@@ -99,4 +101,4 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str, deliveries: int =
     replay = Replay(data.failures, "loaded_at", deliveries)
     replay.run(monitor.watch(replay.stream, data.sensor_map))
     monitor.finish()
-    return monitor.alerts.read()
+    return monitor.alerts.results()

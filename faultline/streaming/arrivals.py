@@ -33,16 +33,16 @@ class Deadline(NamedTuple):
         time = F.col("log_date")
         return time.isNotNull() & F.col(self.arrival).between(time, time + self.delay)
 
-    def watermarked(self, stream: DataFrame) -> DataFrame:
-        """The rows that meet the deadline, with a watermark on a new column ``event_time``.
+    def watermarked(self, on_time: DataFrame) -> DataFrame:
+        """Put a watermark, on a new column ``event_time``, on rows that meet the deadline.
 
         While rows come in order of arrival, the watermark never overtakes one of them. What is
         late thus depends on the row alone and not on where a batch happens to end.
         """
         # Watermarks need a zoned type. Reading the clock as UTC keeps it free of gaps.
         event_time = F.timestamp_micros(epoch_micros(F.col("log_date") + _EVENT_TIME_SHIFT))
-        on_time = stream.where(self.is_met).withColumn("event_time", event_time)
-        return on_time.withWatermark("event_time", f"{self.delay // SECOND + 1} seconds")
+        timed = on_time.withColumn("event_time", event_time)
+        return timed.withWatermark("event_time", f"{self.delay // SECOND + 1} seconds")
 
 
 LOG_LINE_DEADLINE = Deadline("received_at", timedelta(hours=168))

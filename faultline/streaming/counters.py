@@ -9,14 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from faultline.functions.readings import READINGS, nan_to_null, usable
 from faultline.functions.times import cell_start, time_cell
 from faultline.operators.joins import skew_safe_join
-from faultline.operators.ranking import top_per_key
 from faultline.operators.sessions import cell_spans, link_spans
 from faultline.plans.fleet import attributable, sensor_groups, sum_failures
 from faultline.plans.reports.monthly import equipment_counts, mapped_counts
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset, FleetTables
 from faultline.streaming.arrivals import FAILURE_DEADLINE, Deadline, Replay
-from faultline.streaming.sinks import SettlingTable, write_batches
+from faultline.streaming.sinks import KeyedTable, SettlingTable, write_batches
 from faultline.workspace import materialize, new_folder
 
 
@@ -108,7 +107,7 @@ def track_bursts(
     return write_batches(on_time, bursts, write)
 
 
-def track_sensors(failures: DataFrame, status: VersionedTable) -> DataStreamWriter:
+def track_sensors(failures: DataFrame, status: KeyedTable) -> DataStreamWriter:
     """Keep each sensor's count, first and last failure time, and the readings of the last."""
     report = F.struct(
         F.col("log_date").alias("last_log_date"), *[nan_to_null(r).alias(r) for r in READINGS]
@@ -123,14 +122,7 @@ def track_sensors(failures: DataFrame, status: VersionedTable) -> DataStreamWrit
         )
         .select("sensor_id", "failures", "first_log_date", "latest.*")
     )
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return top_per_key(rows, ["sensor_id"], [F.desc("failures")], 1).drop("position")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        status.merge(batch, newest, progress=batch_id)
-
-    return write_batches(changed_sensors, status, write)
+    return write_batches(changed_sensors, status, status.upsert)
 
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
@@ -167,7 +159,7 @@ def stream_sensor_bursts(spark: SparkSession, data_dir: str, deliveries: int = 3
 
 def stream_sensor_state(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Keep a status table with each sensor's latest failure and running count."""
-    status = VersionedTable(spark, new_folder(spark, "sensor_status"))
+    status = KeyedTable(spark, new_folder(spark, "sensor_status"), "sensor_id")
     replay = Replay(Dataset(spark, data_dir).failures, "loaded_at", deliveries)
     replay.run(track_sensors(replay.stream, status))
-    return status.read()
+    return status.results()

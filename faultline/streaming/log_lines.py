@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.functions.months import year_month
+from faultline.functions.readings import READINGS
 from faultline.functions.times import SECOND
 from faultline.schemas import FAILURE
 from faultline.sinks.versioned import VersionedTable
@@ -36,17 +38,19 @@ def pass_on_once(
     lines: DataFrame, table: VersionedTable, deadline: Deadline = LOG_LINE_DEADLINE
 ) -> DataStreamWriter:
     """Append each different failure once. The state forgets failures past their deadline."""
-    # dropDuplicates would send every copy of a failure to one task, whereas an aggregate folds
-    # them first. Within a stream, current_timestamp is the batch's time, also when it is retried.
-    batch_time = F.current_timestamp()
-    first_copies = (
-        deadline.watermarked(clean_lines(lines, [deadline.arrival]))
-        .withColumn("seen", batch_time)
-        .groupBy("event_time", *FAILURE.names)
-        .agg(F.min("seen").alias("first_seen"))
-        .where(F.col("first_seen") == batch_time)
-        .select(*FAILURE.names)
-    )
+
+    # Copies are folded where they are read, so that a flood of them doesn't reach one task.
+    # Nested, so that it travels to the executors whole and they need not import this package.
+    def fold(batches):
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    # The state store compares bytes. Adding zero turns a negative zero into the usual one.
+    readings = [(F.col(name) + 0.0).alias(name) for name in READINGS]
+    on_time = clean_lines(lines, [deadline.arrival]).where(deadline.is_met)
+    folded = on_time.select("log_date", "sensor_id", *readings).mapInArrow(fold, FAILURE)
+    first_copies = deadline.watermarked(folded).dropDuplicates().select(*FAILURE.names)
     return write_batches(first_copies, table, table.append)
 
 
@@ -77,8 +81,9 @@ def pair_escalations(
     is_own_warning = ~is_error & (F.col("event_time") < F.col("window.start") + step)
     warned_at = F.col("warned_at")
     answers = F.filter("errors", lambda error: (error > warned_at) & (error <= warned_at + within))
+    on_time = clean_lines_with_level(lines, [deadline.arrival]).where(deadline.is_met)
     warnings = (
-        deadline.watermarked(clean_lines_with_level(lines, [deadline.arrival]))
+        deadline.watermarked(on_time)
         .where("sensor_id != '' AND is_error IS NOT NULL")
         .withColumn("window", window)
         .where(is_error | is_own_warning)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from faultline.operators.joins import estimated_bytes
+from faultline.operators.ranking import top_per_key
 from faultline.sinks.versioned import VersionedTable
 
 
@@ -65,3 +67,33 @@ class SettlingTable(VersionedTable):
             changes = unsettled.unionByName(changes.where(in_order.isNull()))
         merged = combine(changes).withColumn("settled", is_settled)
         self.replace_partitions(merged, [False], progress=batch_id)
+
+
+class KeyedTable(VersionedTable):
+    """A table with one current row per ``key``, in which any key can change at any time.
+
+    An upsert only appends its rows, and reading picks each key's latest. Every ``fold_every``
+    batches the appended rows are merged with each other, and with the older rows too once they have
+    outgrown those. So the cost of writing follows the changes and not the size of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, fold_every: int = 16) -> None:
+        super().__init__(spark, path, partition_by="is_recent")
+        self._key, self._fold_every = key, fold_every
+
+    def results(self) -> DataFrame:
+        """The current row of every key."""
+        return self._current(self.read()).drop("batch_id", "is_recent")
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Make ``changed``, with one row per key, the current rows of their keys."""
+        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        folded = []
+        if self.exists and batch_id % self._fold_every == 0:
+            recent, older = (estimated_bytes(self.read([part])) for part in (True, False))
+            folded = [True, False] if recent > older else [True]
+            rows = self._current(self.read(folded).drop("is_recent").unionByName(rows))
+        self.replace_partitions(rows.withColumn("is_recent", F.lit(all(folded))), folded, batch_id)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return top_per_key(rows, [self._key], [F.desc("batch_id")], 1).drop("position")
