@@ -31,6 +31,29 @@ SELECT code, equipment_id, group_name, sensor_id,
 FROM per_machine JOIN codes USING (equipment_id)
 """
 
+GROUPS_BY_MONTH = """
+WITH per_sensor AS (
+    SELECT /*+ REBALANCE */ year(log_date) * 100 + month(log_date) AS year_month, sensor_id,
+           count(*) AS failures
+    FROM equipment_failure_sensors
+    WHERE log_date IS NOT NULL
+    GROUP BY ALL
+), per_machine AS (
+    SELECT year_month, equipment_id, sum(failures) AS failures
+    FROM per_sensor JOIN equipment_sensors USING (sensor_id)
+    GROUP BY ALL
+), listed AS (
+    SELECT equipment_id, group_name, count(*) AS records FROM equipment GROUP BY ALL
+), per_group AS (
+    SELECT year_month, group_name, sum(failures * records) AS failures, count(*) AS failing_machines
+    FROM per_machine JOIN listed USING (equipment_id)
+    GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY failures, group_name) AS position
+FROM per_group
+ORDER BY year_month, position
+"""
+
 
 def register_views(tables: FleetTables) -> None:
     """Give the session's SQL the three tables by their loaded names, and ``failures`` for short."""

@@ -1,6 +1,7 @@
 """Loaded tables in the Spark catalog."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from faultline.schemas import FAILURE
 from faultline.sinks.layout import LOADED_TABLES, LOG_TABLE, column_types, from_text, to_text
 from faultline.sinks.store import refuse_existing
 from faultline.sources.dataset import FleetTables
-from faultline.workspace import new_folder, unique_name
+from faultline.workspace import new_folder, run_together, unique_name
 
 
 class CatalogDatabase:
@@ -63,8 +64,11 @@ class CatalogStore:
         self._database = database
         self._all_text = all_text
 
+    def existing_tables(self) -> list[str]:
+        return list(filter(self._database.has_table, LOADED_TABLES))
+
     def create(self) -> None:
-        refuse_existing(filter(self._database.has_table, LOADED_TABLES))
+        refuse_existing(self.existing_tables())
         for table, schema in LOADED_TABLES.items():
             types = column_types(schema, self._all_text)
             if table == LOG_TABLE and not self._all_text:
@@ -74,14 +78,18 @@ class CatalogStore:
 
     def load(self, tables: FleetTables) -> None:
         log = tables.failures
-        stored_log = to_text(log) if self._all_text else log.select("*", year_month("log_date"))
-        for table, rows in zip(LOADED_TABLES, tables._replace(failures=stored_log)):
-            self._database.append(table, rows)
-
-    def read(self, month: Month) -> FleetTables:
-        log, sensor_map, equipment = map(self._database.read, LOADED_TABLES)
         if self._all_text:
-            log = log.where(F.col("log_date").startswith(f"{month}-")).select(*from_text(FAILURE))
+            log = to_text(log)
         else:
-            log = log.where(F.col("year_month") == month.number).select(*FAILURE.names)
-        return FleetTables(log, sensor_map, equipment)
+            # Otherwise every task would leave a small file in every month that it has a row of.
+            log = log.select("*", year_month("log_date")).hint("rebalance", "year_month")
+        stored = zip(LOADED_TABLES, tables._replace(failures=log))
+        run_together(log.sparkSession, *[partial(self._database.append, *pair) for pair in stored])
+
+    def read(self, month: Month | None = None) -> FleetTables:
+        log, sensor_map, equipment = map(self._database.read, LOADED_TABLES)
+        if month and self._all_text:
+            log = log.where(F.col("log_date").startswith(f"{month}-"))
+        elif month:
+            log = log.where(F.col("year_month") == month.number)
+        return FleetTables(log.select(*from_text(FAILURE)), sensor_map, equipment)

@@ -42,15 +42,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/faultline/{application}/{unique_name(label)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
     This cuts the lineage in a way that survives lost executors. Being Parquet, the copy also has
-    a known size for join planning, and later steps read only the columns they need.
+    a known size for join planning, and later steps read only the columns and partitions they need.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

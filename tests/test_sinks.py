@@ -1,6 +1,8 @@
 """Versioned folders, catalog tables and database tables, also when a write fails."""
 
 import math
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,8 +11,10 @@ from pyspark.sql import functions as F
 from faultline.functions.months import Month
 from faultline.schemas import EQUIPMENT, FAILURE, SENSOR_MAP
 from faultline.sinks.catalog import CatalogStore, new_database
+from faultline.sinks.filesystem import Folder
 from faultline.sinks.jdbc import JdbcSettings, JdbcStore, embedded_database
 from faultline.sinks.layout import LOG_TABLE, column_types
+from faultline.sinks.month_folders import MonthFolders
 from faultline.sinks.store import TableExistsError
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import FleetTables
@@ -70,6 +74,35 @@ def test_rows_of_another_shape_are_refused(spark, table):
         table.append(numbers(spark, (1, 1)).withColumn("n", F.lit("text")))
 
 
+def test_a_table_follows_its_writer_without_listing_old_versions(spark, table):
+    reader = VersionedTable(spark, table.path)
+    with patch.object(VersionedTable, "_versions", side_effect=AssertionError):
+        table.replace(numbers(spark, (2, 2)), progress=8)
+        assert (reader.version, reader.progress) == (2, 8)
+        table.revert(1)
+        assert_rows(reader.read(), [(1, 10), (11, 20), (None, 30)])
+        assert_rows(reader.read(version=2), [(2, 2)])
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_month_folders_complete_a_change_that_stopped_between_two_renames(spark, tmp_path, renames):
+    def months(*rows):
+        return frame(spark, rows, "n int, year_month int")
+
+    def rename_or_stop(*arguments, **options):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        rename(*arguments, **options)
+
+    table = MonthFolders(spark, f"{tmp_path}/a table", months().drop("year_month").schema)
+    table.replace(months((1, 1), (2, 2), (3, None)))
+    rename, allowed = Folder.rename, iter(range(renames))
+    with patch.object(Folder, "rename", rename_or_stop), pytest.raises(InterruptedError):
+        table.replace(months((9, 1), (9, 4)), [1, None])
+    # The first rename is the one that records the plan.
+    assert_rows(table.read(), [(9, 1), (2, 2), (9, 4)] if renames else [(1, 1), (2, 2), (3, None)])
+
+
 def test_catalog_appends_by_name_and_enforces_the_bounds(spark):
     database = new_database(spark, "test")
     database.create_table("pairs", column_types(SENSOR_MAP))
@@ -122,13 +155,34 @@ def test_values_survive_the_database_even_if_tasks_run_twice(spark, database, ta
             super()._write(rows, table)
             super()._write(rows.limit(3), table)
 
-    store = RetryingStore(spark, database)
+    store = RetryingStore(spark, replace(database, rows_per_transaction=2))
     store.load(tables)
     for stored, rows in zip(store.read(Month(2020, 3)), ROWS):
         assert_rows(stored, rows, tolerance=0)
     with pytest.raises(TableExistsError):
         store.create()
 
+    others = [(None, "1", 0.0, 0.0), (at("2000-01-01"), "1", 0.0, 0.0)]
+    store.load(tables._replace(failures=frame(spark, others, FAILURE)))
+    assert_rows(store.read().failures, ROWS[0] + others)
+
+
+def test_the_sensor_map_loads_in_one_transaction_however_long(spark, database, tables):
+    store = JdbcStore(spark, replace(database, rows_per_transaction=1))
+    store._execute("ALTER TABLE equipment_sensors ADD CHECK (equipment_id <> '99')")
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        store.load(tables)
+    assert store.row_counts()["equipment_sensors"] == 0
+
+
+def test_the_named_jdbc_class_is_loaded(spark, database):
+    def store(name):
+        return JdbcStore(spark, replace(database, properties={"driver": name}))
+
+    assert store("org.apache.derby.jdbc.EmbeddedDriver").read().failures.isEmpty()
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException"):
+        store("no.such.Class").existing_tables()
+
 
 def test_a_failed_database_load_leaves_no_rows_tables_or_connections(spark, database, tables):
     def count(source):
