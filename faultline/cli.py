@@ -4,6 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from faultline.functions.months import DEFAULT_MONTH, Month
 from faultline.jobs import find_jobs
 from faultline.operators.profile import dataset_sizes, worst_columns
 from faultline.plans.ingest.etl import AS_WRITTEN, CORRECTED, Delivery, restore_delivery, run_etl
+from faultline.plans.ingest.updates import FleetStore, apply_and_compare
 from faultline.plans.reports.adhoc import run_sql
 from faultline.sinks.catalog import CatalogDatabase, CatalogStore
 from faultline.sinks.jdbc import JdbcSettings, JdbcStore
@@ -21,6 +23,9 @@ from faultline.sources.dataset import Dataset
 # Credentials come from the environment, since other users can read a command line.
 _CREDENTIAL_VARIABLES = {"user": "FAULTLINE_DB_USER", "password": "FAULTLINE_DB_PASSWORD"}
 
+# The columns within which reports count their positions.
+_RANKED_WITHIN = ("dataset", "year_month", "report")
+
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("faultline").getOrCreate()
@@ -37,8 +42,17 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     if options.jdbc_url is None:
         database = CatalogDatabase(spark, options.database, options.location)
         return CatalogStore(database, all_text=options.rules is AS_WRITTEN)
-    credentials = {k: os.environ[v] for k, v in _CREDENTIAL_VARIABLES.items() if v in os.environ}
-    return JdbcStore(spark, JdbcSettings(options.jdbc_url, credentials))
+    properties = {k: os.environ[v] for k, v in _CREDENTIAL_VARIABLES.items() if v in os.environ}
+    if options.jdbc_driver:
+        properties["driver"] = options.jdbc_driver
+    return JdbcStore(spark, JdbcSettings(options.jdbc_url, properties))
+
+
+def _in_order(result: DataFrame) -> DataFrame:
+    """A ranked report in the order of its positions, and any other result as it is."""
+    if "position" not in result.columns:
+        return result
+    return result.orderBy(*[name for name in _RANKED_WITHIN if name in result.columns], "position")
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -51,6 +65,17 @@ def _load(options: argparse.Namespace) -> None:
     _emit(result.answers.orderBy(F.desc("report"), "position"), options)
 
 
+def _apply(options: argparse.Namespace) -> None:
+    spark = _session()
+    store = FleetStore(spark, options.store)
+    if options.start_from:
+        store.start_from(Dataset(spark, options.start_from).fleet)
+    delivery = Delivery(options.logs, options.sensor_maps, options.equipment_lists)
+    compared = apply_and_compare(store, delivery, datetime.now(), options.audit_dir)
+    changed = compared.where("outcome != 'unchanged'")
+    _emit(changed.orderBy("year_month", F.desc("report"), "new_position"), options)
+
+
 def _report(options: argparse.Namespace) -> None:
     tables = _store(_session(), options).read(options.month)
     answers = options.rules.answer(tables, options.month)
@@ -64,11 +89,15 @@ def _run(options: argparse.Namespace) -> None:
     if options.month and "month" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} takes no month")
     arguments = {"month": options.month} if options.month else {}
-    _emit(job(_session(), options.data_dir, **arguments), options)
+    result = job(_session(), options.data_dir, **arguments)
+    _emit(result if options.output else _in_order(result), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    tables = Dataset(_session(), options.data_dir).fleet
+    if (options.data_dir is None) == (options.database is None and options.jdbc_url is None):
+        raise SystemExit("Give a data folder, --database or --jdbc-url, and only one of them")
+    spark, folder = _session(), options.data_dir
+    tables = Dataset(spark, folder).fleet if folder else _store(spark, options).read()
     _emit(run_sql(tables, options.text, options.month), options)
 
 
@@ -81,14 +110,14 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    results = argparse.ArgumentParser(add_help=False)
-    results.add_argument("--output", help="write the whole result to this new Parquet folder")
-    results.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
-
-    monthly = argparse.ArgumentParser(add_help=False, parents=[results])
-    monthly.add_argument("--month", required=True, type=Month.parse, help="yyyy-MM to report on")
-    monthly.add_argument(
+def _target_options(required: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    target = options.add_mutually_exclusive_group(required=required)
+    target.add_argument("--database", help="the catalog database of the tables")
+    target.add_argument("--jdbc-url", help="the relational database of the tables")
+    options.add_argument("--jdbc-driver", help="the class that connects to that database")
+    options.add_argument("--location", help="where to create the catalog database if it is new")
+    options.add_argument(
         "--as-written",
         dest="rules",
         action="store_const",
@@ -96,20 +125,33 @@ def _parser() -> argparse.ArgumentParser:
         default=CORRECTED,
         help="use the legacy rules",
     )
-    target = monthly.add_mutually_exclusive_group(required=True)
-    target.add_argument("--database", help="the catalog database for the tables")
-    target.add_argument("--jdbc-url", help="the relational database for the tables")
-    monthly.add_argument("--location", help="where to create the catalog database if it is new")
+    return options
+
+
+def _parser() -> argparse.ArgumentParser:
+    results = argparse.ArgumentParser(add_help=False)
+    results.add_argument("--output", help="write the whole result to this new Parquet folder")
+    results.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
+
+    monthly = argparse.ArgumentParser(add_help=False, parents=[results, _target_options(True)])
+    monthly.add_argument("--month", required=True, type=Month.parse, help="yyyy-MM to report on")
+
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--logs", required=True, help="tab-separated failure logs")
+    files.add_argument("--sensor-maps", required=True, help="semicolon-separated sensor maps")
+    files.add_argument("--equipment-lists", required=True, help="JSON equipment lists")
+    files.add_argument("--audit-dir", required=True, help="new folder for what is set aside")
 
     parser = argparse.ArgumentParser(prog="faultline", description="Equipment-failure analytics")
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", parents=[monthly], help="load delivered files and report")
+    load = commands.add_parser("load", parents=[monthly, files], help="load a first delivery")
     load.set_defaults(command=_load)
-    load.add_argument("--logs", required=True, help="tab-separated failure logs")
-    load.add_argument("--sensor-maps", required=True, help="semicolon-separated sensor maps")
-    load.add_argument("--equipment-lists", required=True, help="JSON equipment lists")
-    load.add_argument("--audit-dir", required=True, help="new folder for profile and rejects")
+
+    apply = commands.add_parser("apply", parents=[results, files], help="apply a later delivery")
+    apply.set_defaults(command=_apply)
+    apply.add_argument("store", help="the folder of the three tables to update together")
+    apply.add_argument("--start-from", help="a data folder to copy if the store is new")
 
     report = commands.add_parser("report", parents=[monthly], help="report from loaded tables")
     report.set_defaults(command=_report)
@@ -120,9 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--month", type=Month.parse, help="yyyy-MM, for jobs about one month")
 
-    sql = commands.add_parser("sql", parents=[results], help="query the stored tables")
+    sql = commands.add_parser("sql", parents=[results, _target_options(False)], help="run SQL")
     sql.set_defaults(command=_sql)
-    sql.add_argument("data_dir")
+    sql.add_argument("data_dir", nargs="?", help="a data folder, instead of loaded tables")
     sql.add_argument("text", help="may use the parameters :month_start and :year_month")
     sql.add_argument("--month", type=Month.parse, default=DEFAULT_MONTH, help="yyyy-MM")
 

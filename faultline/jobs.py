@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,10 +18,15 @@ def _is_job(member: object) -> bool:
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A module's public functions of ``(spark, data_dir)``."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in the batch and streaming packages."""
+    """The jobs of the batch and streaming packages."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
+            jobs.update(jobs_of(importlib.import_module(module.name)))
     return jobs

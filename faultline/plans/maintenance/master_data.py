@@ -65,17 +65,22 @@ def upsert_machines(table: VersionedTable, export: ParsedFiles, set_aside_dir: s
     return merged
 
 
-def replace_map(table: VersionedTable, export: ParsedFiles, set_aside_dir: str) -> DataFrame:
-    """Replace the sensor map by an export's distinct pairs; return the added and removed ones."""
+def store_map(table: VersionedTable, export: ParsedFiles, set_aside_dir: str) -> DataFrame:
+    """Replace the sensor map by an export's distinct pairs; return the usable rows of both."""
     reason = F.when(F.expr("equipment_id IS NULL OR sensor_id IS NULL"), "missing id").when(
         is_overlong(*SENSOR_MAP.names), "overlong value"
     )
     rows = screen(_stored_and_incoming(table, export), reason)
     _set_aside(export, rows, set_aside_dir)
     table.replace(rows.accepted.where("is_incoming").select(*SENSOR_MAP.names).distinct())
+    return rows.accepted
+
 
+def replace_map(table: VersionedTable, export: ParsedFiles, set_aside_dir: str) -> DataFrame:
+    """Replace the sensor map by an export's distinct pairs; return the added and removed ones."""
     changes = (
-        rows.accepted.groupBy("sensor_id", "equipment_id")
+        store_map(table, export, set_aside_dir)
+        .groupBy("sensor_id", "equipment_id")
         .agg(F.expr("bool_or(is_incoming) AS is_new"), F.expr("bool_or(NOT is_incoming) AS is_old"))
         .where("is_new != is_old")
     )

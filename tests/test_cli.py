@@ -1,8 +1,14 @@
 """The commands that work on a data folder."""
 
+import re
+
 import pytest
 
 from faultline.cli import main
+from faultline.plans.reports.adhoc import GROUPS_BY_MONTH
+from faultline.sinks.catalog import CatalogDatabase, CatalogStore
+from faultline.sinks.jdbc import JdbcStore, embedded_database
+from faultline.sources.dataset import Dataset
 from tests.helpers import at, write_dataset
 
 
@@ -29,12 +35,49 @@ def test_sql_binds_the_month(data_dir, capsys):
     assert "|202003|" in capsys.readouterr().out
 
 
+@pytest.fixture
+def groups_dir(spark, tmp_path):
+    """Nine groups, of which g1 fails once, g2 twice and so on."""
+    day, ids = at("2020-01-05"), "594837261"
+    return write_dataset(
+        tmp_path / "groups",
+        failures=[(day, sensor, 0.0, 0.0, day) for sensor in ids for _ in range(int(sensor))],
+        equipment_sensors=zip(ids, ids),
+        equipment=[(machine, None, f"g{machine}") for machine in ids],
+    )
+
+
+def printed_groups(capsys):
+    return "".join(re.findall(r"\|g(\d)", capsys.readouterr().out))
+
+
+def test_run_prints_a_report_in_the_order_of_its_positions(groups_dir, no_broadcast, capsys):
+    main(["run", "avg_failures_by_group", groups_dir, "--rows", "5"])
+    assert printed_groups(capsys) == "12345"
+
+
+def test_sql_runs_on_loaded_tables_and_prints_in_its_order(spark, groups_dir, tmp_path, capsys):
+    tables = Dataset(spark, groups_dir).fleet
+    with embedded_database(spark) as database:
+        stores = {
+            "--database=loaded": CatalogStore(CatalogDatabase(spark, "loaded", f"{tmp_path}/db")),
+            f"--jdbc-url={database.url}": JdbcStore(spark, database),
+        }
+        for target, store in stores.items():
+            store.create()
+            store.load(tables._replace(failures=tables.failures.drop("loaded_at")))
+            main(["sql", target, GROUPS_BY_MONTH])
+            assert printed_groups(capsys) == "123456789"
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
         ["run", "no_such_job", "."],
         ["run", "clean_log", ".", "--month", "2020-01"],
         ["run", "total_failures", ".", "--month", "2020-13"],
+        ["sql", "SELECT 1"],
+        ["sql", ".", "SELECT 1", "--database", "both"],
     ],
 )
 def test_bad_arguments_end_with_an_error(arguments):

@@ -4,6 +4,8 @@ import pytest
 
 from faultline import schemas
 from faultline.functions.months import Month
+from faultline.plans.ingest.etl import Delivery
+from faultline.plans.ingest.updates import FleetStore, apply_and_compare
 from faultline.plans.maintenance.failure_tables import (
     IncrementalLog,
     insert_new_failures,
@@ -14,7 +16,9 @@ from faultline.plans.maintenance.failure_tables import (
 )
 from faultline.plans.maintenance.master_data import replace_map, upsert_machines
 from faultline.plans.maintenance.sensor_moves import MovingSensorMap
+from faultline.sinks.month_folders import MonthFolders
 from faultline.sinks.versioned import VersionedTable
+from faultline.sources.dataset import FleetTables
 from faultline.sources.equipment_list import parse_equipment_lists
 from faultline.sources.sensor_map import parse_sensor_maps
 from tests.helpers import assert_rows, at, frame, log_line, stopping_before_commit
@@ -63,15 +67,47 @@ def test_merging_again_inserts_nothing(spark, tmp_path):
 
 
 def test_reloading_a_month_twice_or_from_nothing(spark, tmp_path):
-    table = monthly_table(spark, str(tmp_path))
+    path = tmp_path / "failures"
+    table = MonthFolders(spark, str(path), schemas.FAILURE)
     stored = [(time, "old", 0.0, 0.0) for time in (JAN, FEB, MAR, None)]
     table.replace(with_month(frame(spark, stored, schemas.FAILURE)))
-    untouched = set(table.read([202003, None]).inputFiles())
+    untouched = {*path.glob("year_month=202003/*"), *path.glob("year_month=_*/*")}
 
     for month in (1, 1, 2):
         replace_month(table, log_files(spark, 1), Month(2020, month))
-    assert_rows(table.read().drop("year_month"), [(JAN, "1", 1.5, 2.5), *stored[2:]])
-    assert untouched < set(table.read().inputFiles())
+    for rows in (table.read(), spark.read.parquet(str(path))):
+        assert_rows(rows.drop("year_month"), [(JAN, "1", 1.5, 2.5), *stored[2:]])
+    assert untouched < set(path.glob("*/*")) and len(list(path.iterdir())) == 3
+
+
+def test_a_delivery_changes_all_three_tables_or_none(spark, tmp_path):
+    old = [(JAN, "1", 1.5, 2.5, JAN)], [("1", "1")], [("1", "A", "east")]
+    shapes = schemas.STORED_FAILURES, schemas.SENSOR_MAP, schemas.EQUIPMENT
+    store = FleetStore(spark, f"{tmp_path}/store")
+    store.start_from(FleetTables(*[frame(spark, *table) for table in zip(old, shapes)]))
+    texts = [f"{log_line(JAN)}\n{log_line(FEB)}", "equipment_id;sensor_id\n2;1"]
+    for name, text in zip(Delivery._fields, [*texts, '[{"equipment_id": 2, "code": "B"}]']):
+        (tmp_path / name).write_text(text)
+    step = Delivery(*[f"{tmp_path}/{name}" for name in Delivery._fields]), MAR, f"{tmp_path}/audit"
+
+    def assert_stored(*expected):
+        for stored, rows in zip(FleetStore(spark, f"{tmp_path}/store").read(), expected):
+            assert_rows(stored.drop("year_month"), rows)
+
+    with stopping_before_commit(store.tables[2]):
+        store.apply(*step)
+    assert_stored(*old)
+
+    changes = apply_and_compare(store, *step).where("year_month = 202001").drop("year_month")
+    expected = [
+        ("total_failures", 1, 1, None, None, 1.0, 1.0, "unchanged"),
+        ("most_failing_equipment", 1, 1, "A", "B", 1.0, 1.0, "changed"),
+        ("avg_failures_by_group", 1, None, "east", None, 1.0, None, "removed"),
+        ("avg_failures_by_group", None, 1, None, None, None, 1.0, "added"),
+    ]
+    assert_rows(changes, expected)
+    store.apply(*step)
+    assert_stored([*old[0], (FEB, "1", 1.5, 2.5, MAR)], [("2", "1")], [*old[2], ("2", "B", None)])
 
 
 def test_a_late_row_corrects_its_day_once(spark, tmp_path):

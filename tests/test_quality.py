@@ -2,12 +2,14 @@
 
 from faultline.definitions import sql_definition
 from faultline.plans.ingest.deliveries import store_as_text
+from faultline.plans.quality.date_recovery import recover_dates
 from faultline.plans.quality.export_checks import export_file_audit
 from faultline.plans.quality.log_checks import quarantine
+from faultline.schemas import LOG_LINES
 from faultline.sinks.catalog import new_database
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset
-from tests.helpers import assert_rows, sql_rows, write_dataset
+from tests.helpers import assert_rows, at, frame, log_line, sql_rows, write_dataset
 
 
 def test_every_line_that_is_not_quarantined_is_stored_cleaned(spark, awkward_dir, tmp_path):
@@ -45,3 +47,14 @@ def test_export_audit_has_a_row_for_every_file(spark, tmp_path):
         ("equipment_list", 2, "invalid JSON", 0, 0, 0),
     ]
     assert_rows(export_file_audit(spark, data_dir), expected)
+
+
+def test_dates_are_recovered_from_neighbours_many_blocks_away(spark):
+    times = ["?", "2020-01-05", "2000-01-01", "?", "?", "2021-01-01", "2020-01-03", "?"]
+    rows = [(1, n, at("2020-02-01"), log_line(time)) for n, time in enumerate(times, 1)]
+    lines = frame(spark, [*rows, (2, 9, at("2020-02-01"), log_line("?"))], LOG_LINES)
+    fifth, third = at("2020-01-05"), at("2020-01-03")
+    expected = [(1, "undated", fifth), (2, None, None), (3, "reset", fifth), (4, "undated", fifth)]
+    expected += [(5, "undated", fifth), (6, "ahead", fifth), (7, None, None), (8, "undated", third)]
+    recovered = recover_dates(lines, block_lines=2).select("line_no", "fault", "recovered_date")
+    assert_rows(recovered, [*expected, (9, "undated", None)])

@@ -6,7 +6,7 @@ from faultline.functions.months import Month
 from faultline.plans.reliability.rate_changes import failure_rate_change
 from faultline.plans.reports import monthly
 from faultline.plans.reports.adhoc import run_sql
-from faultline.sinks.versioned import VersionedTable
+from faultline.plans.reports.mart import check_keys, publish_mart
 from faultline.sources.dataset import Dataset
 from tests.helpers import assert_rows, at, write_dataset
 
@@ -60,12 +60,19 @@ def test_the_mean_is_taken_half_up_to_four_and_then_two_decimals(spark, tmp_path
 
 def test_publishing_again_replaces_the_answers(spark, data_dir, tmp_path):
     tables, path = Dataset(spark, data_dir).fleet, str(tmp_path / "answers")
-    first = monthly.publish_answers(tables, path)
+    first = monthly.publish_answers(tables, path).collect()
     january_only = tables._replace(failures=tables.failures.where("year(log_date) = 2022"))
-    monthly.publish_answers(january_only, path)
-    published = VersionedTable(spark, path).read()
-    assert_rows(published, first.where("year_month = 202201").collect())
-    assert all("/year_month=202201/" in name for name in published.inputFiles())
+    columns = monthly.publish_answers(january_only, path).columns
+    published = spark.read.parquet(path).select(*columns)
+    assert_rows(published, [row for row in first if row.year_month == 202201])
+    assert [folder.name for folder in (tmp_path / "answers").iterdir()] == ["year_month=202201"]
+
+
+def test_a_mart_with_a_dangling_key_is_refused(spark, data_dir, tmp_path):
+    mart = publish_mart(Dataset(spark, data_dir).fleet, f"{tmp_path}/mart")
+    assert mart.failure_facts.count() == 8
+    with pytest.raises(ValueError, match="machine_key 0"):
+        check_keys(mart._replace(machines=mart.machines.where("machine_key > 0")))
 
 
 def test_sql_parameters_are_values_and_not_text(spark, data_dir):
