@@ -39,6 +39,8 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Half a year of a fleet of some 240 machines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -10,6 +10,16 @@ from tests.helpers import assert_rows, run_duckdb, write_dataset
 
 JOBS = find_jobs()
 DEFINED = sorted(set(JOBS) & defined_names())
+JOIN_HEAVY = {
+    "avg_failures_by_group",
+    "build_failure_mart",
+    "co_failing_sensor_sets",
+    "failure_cascades",
+    "failure_rollup",
+    "failures_by_assignment_time",
+    "month_failures_enriched",
+    "sensor_move_effect",
+}
 
 
 def assert_matches_definition(spark, name, data_dir, **options):
@@ -39,8 +49,10 @@ def test_empty_tables(spark, empty_dir, name):
         assert JOBS[name](spark, empty_dir).collect() == []
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize(
+    "name",
+    [n if n in JOIN_HEAVY else pytest.param(n, marks=pytest.mark.exhaustive) for n in DEFINED],
+)
 def test_plans_for_large_tables(spark, no_broadcast, tmp_path, name):
     data_dir = write_dataset(tmp_path, **awkward_tables(seed=1))
     many_lenient_tasks = {
