@@ -157,7 +157,7 @@ def compare_around_moves(
     timeline = marks.unionByName(of_movers, allowMissingColumns=True).fillna(0)
     # A mark weighs nothing and sorts first, so its running total is what came strictly before it.
     counted = running_totals(timeline, ["sensor_id"], ["log_date", "failures"], ["failures"])
-    opening, middle, closing = (
+    opened, at_move, ended = (
         F.max(F.when(F.col("log_date") == F.col(edge), F.col("failures_so_far"))) for edge in edges
     )
 
@@ -172,7 +172,7 @@ def compare_around_moves(
     return (
         counted.where("failures = 0")
         .groupBy("sensor_id", "moved_at", "previous_equipment_id", "equipment_id", "since", "until")
-        .agg((middle - opening).alias("failures_before"), (closing - middle).alias("failures_after"))
+        .agg((at_move - opened).alias("failures_before"), (ended - at_move).alias("failures_after"))
         .withColumn("hours_before", hours("since", "moved_at"))
         .withColumn("hours_after", hours("moved_at", "until"))
         .drop("since", "until")
