@@ -56,8 +56,11 @@ def judge_urls(
         _lookups(urls, intervals), allowMissingColumns=True
     )
     matches = _sorted_ranges(entries).mapInArrow(_sweep, entries.schema)
-    best = matches.groupBy(F.substring_index("key", _SEPARATOR, -1).alias("key")).agg(
-        F.max("count").alias("count"), F.max("rule").alias("rule")
+    # A repeated URL is listed even if no rule fits, so that the join knows if it is hot.
+    best = (
+        matches.unionByName(urls.where("count > 1"), allowMissingColumns=True)
+        .groupBy(F.substring_index("key", _SEPARATOR, -1).alias("key"))
+        .agg(F.max("count").alias("count"), F.max("rule").alias("rule"))
     )
     found = unique_name("found")
     rule = F.col(found)["rule"]
