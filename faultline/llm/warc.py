@@ -63,7 +63,6 @@ def write_warc(
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     compress: bool = True,
-    file_bytes: int = 1 << 30,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
@@ -73,8 +72,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     a response, and the others are revisits that refer to it and hold only the HTTP headers. Ids
     travel in the extension headers ``Page-ID`` and ``Refers-To-Page-ID``. Each record is a gzip
-    member of its own, and a task starts another file after ``file_bytes``. Records are dated
-    ``captured_at``, by default now.
+    member of its own, dated ``captured_at``, by default now. Each partition becomes one file, so a
+    task that runs again replaces exactly what it wrote before.
 
     Null html is an empty payload, and html of any length is written whole. A null or empty URL
     becomes ``about:invalid``; spaces and control characters in one are percent-encoded. Repeated
@@ -92,16 +91,16 @@ def write_warc(
     # SHA-1 is what the format states, but pages can be made to collide in it.
     content = F.unhex(F.sha2("payload", 256))
     repeated = store(
-        keyed.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy(content.alias("key"))
+        keyed.groupBy(content.alias("key"))
         .agg(F.count("*").alias("count"), F.max("page").alias("response"))
         .where("count > 1")
     )
-    marked = with_summary(keyed, content, repeated, "same").select(*keyed.columns, "same.response")
+    response = F.when(F.length("payload") >= min_revisit_bytes, F.col("same.response"))
+    marked = with_summary(keyed, content, repeated, "same").withColumn("response", response)
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, uri=uri, date=date, compress=compress, file_bytes=file_bytes)
-    return store(marked.mapInArrow(write, "file string, size long"))
+    write = partial(_write_partition, uri=uri, date=date, compress=compress)
+    return store(marked.drop("same").mapInArrow(write, "file string, size long"))
 
 
 def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
@@ -133,7 +132,7 @@ def salvage_warc(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], uri: str, date: str, compress: bool, file_bytes: int
+    batches: Iterator[pa.RecordBatch], uri: str, date: str, compress: bool
 ) -> Iterator[pa.RecordBatch]:
     records = (
         _page_record(**row, uri=uri, date=date)
@@ -143,15 +142,13 @@ def _write_partition(
     )
     if compress:
         records = map(partial(zlib.compress, wbits=GZIP_WINDOW), records)
-    task, extension = TaskContext.get().partitionId(), "warc.gz" if compress else "warc"
-    for number, first in enumerate(records):
-        name, size = f"{uri}/pages-{task:06}-{number:04}.{extension}", 0
-        with create_file(name) as file:
-            for record in chain([first], records):
-                size += file.write(record)
-                if size >= file_bytes:
-                    break
-        yield pa.record_batch({"file": [name], "size": [size]})
+    first = next(records, None)
+    if first is None:
+        return
+    name = f"{uri}/pages-{TaskContext.get().partitionId():06}.warc{'.gz' if compress else ''}"
+    with create_file(name) as file:
+        size = sum(map(file.write, chain([first], records)))
+    yield pa.record_batch({"file": [name], "size": [size]})
 
 
 def _page_record(page: dict, payload: bytes, response: dict | None, uri: str, date: str) -> bytes:

@@ -117,8 +117,10 @@ def test_odd_pages_come_back(spark, tmp_path):
 
 def test_a_hot_payload_is_stored_once_but_small_ones_in_full(spark, at_scale, tmp_path):
     rows = [(n, "x://a", "the same" if n < 300 else "tiny") for n in range(310)]
-    files = write_warc(pages(spark, rows), str(tmp_path), 5, compress=False, file_bytes=20_000)
-    assert files.count() > 8 and files.where("size > 21000").isEmpty()
+    files = write_warc(pages(spark, rows), str(tmp_path), min_revisit_bytes=5, compress=False)
+    sizes = [row.size for row in files.collect()]
+    assert max(sizes) < 0.7 * sum(sizes)
+    assert sorted(sizes) == sorted(path.stat().st_size for path in tmp_path.iterdir())
     expected = [(n, *(("revisit", 299) if n < 299 else ("response", None))) for n in range(310)]
     read = read_warc(spark, str(tmp_path))
     assert_rows(read.select("page_id", "record_type", "refers_to"), expected)
