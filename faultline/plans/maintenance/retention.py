@@ -1,6 +1,8 @@
 """Keeping the table of failures small and quick to read: archiving and compaction."""
 
+from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset
 from faultline.workspace import materialize, new_folder
 
+_ROWS_PER_TASK = 4_000_000
+
 
 class FailureArchive:
     """The expired rows of a monthly ``live`` table, and their counts, both below ``folder``.
@@ -71,19 +75,32 @@ def compact(table: MonthFolders, max_file_rows: int = 1_000_000) -> list[int | N
         if most > max_file_rows or files[month] > 2 * fewest:
             writers[month] = fewest
     if writers:
-        plan = rows.sparkSession.createDataFrame(writers.items(), "month int, writers int")
-        chosen = rows.where(_in_months(list(writers)))
-        planned = chosen.join(F.broadcast(plan), F.col("year_month").eqNullSafe(F.col("month")))
+        month = F.col("year_month")
+        chosen = rows.where(month.isin(*writers) | (month.isNull() & F.lit(None in writers)))
         # A month gets as many writers as it needs files, and each leaves one short file at most.
-        writer = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "writers")
-        dealt = planned.withColumn("writer", writer).repartition("year_month", "writer")
-        table.replace(dealt, writers, max_file_rows)
+        table.replace(_in_own_tasks(chosen, month, writers), writers, max_file_rows)
     return list(writers)
 
 
-def _in_months(months: list[int | None]) -> Column:
-    month = F.col("year_month")
-    return month.isin(months) | (month.isNull() & F.lit(None in months))
+def append_by_load_day(table: MonthFolders, failures: DataFrame) -> None:
+    """Append stored failures in one pass, but in the files of separate daily loads."""
+    day = F.unix_date(day_of("loaded_at"))
+    days = failures.groupBy(day).count().collect()
+    tasks = {number: -(-size // _ROWS_PER_TASK) for number, size in days}
+    table.append(_in_own_tasks(with_month(failures), day, tasks))
+
+
+def _in_own_tasks(rows: DataFrame, period: Column, tasks: Mapping[int | None, int]) -> DataFrame:
+    """Spread each calendar ``period`` over its number of tasks, which hold no other period."""
+    shares = list(zip(tasks, accumulate(tasks.values(), initial=0), tasks.values()))
+    plan = rows.sparkSession.createDataFrame(shares, "period int, first int, tasks int")
+    task = F.col("first") + F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "tasks")
+    return (
+        rows.join(F.broadcast(plan), period.eqNullSafe(F.col("period")))
+        .withColumn("task", task)
+        .repartitionById(max(1, sum(tasks.values())), "task")
+        .select(*rows.columns)
+    )
 
 
 def archive_old_failures(
@@ -113,7 +130,7 @@ def compact_failure_table(
 ) -> DataFrame:
     """Store the failures with separate files for each day's load, then merge the small files."""
     table = MonthFolders(spark, new_folder(spark, "failures_by_load"), STORED_FAILURES)
-    table.append_apart(with_month(Dataset(spark, data_dir).failures), day_of("loaded_at"))
+    append_by_load_day(table, Dataset(spark, data_dir).failures)
     before = materialize(table.files().groupBy("year_month").agg(F.count("*").alias("before")))
     compact(table, max_file_rows)
     after = table.files().groupBy("year_month").agg(F.count("*").alias("after"))

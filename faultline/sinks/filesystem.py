@@ -32,11 +32,6 @@ class Folder:
         entries = self._system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def matches(self, pattern: str) -> list[str]:
-        """The full paths that fit a glob. They can stand for names."""
-        entries = self._system.globStatus(self._path(pattern))
-        return [entry.getPath().toString() for entry in entries]
-
     def make_folder(self, name: str) -> None:
         self._system.mkdirs(self._path(name))
 

@@ -17,7 +17,7 @@ has one writer at a time.
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -48,16 +48,10 @@ class MonthFolders:
         listing = self._spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         return listing.select(month.alias(_MONTH), "path")
 
-    def append_apart(self, rows: DataFrame, load: Column) -> None:
-        """Add ``rows`` as if each value of ``load`` had been appended on its own, in one pass."""
-        change = str(self._complete_last_change() + 1)
-        loads = rows.select(*self._schema.names, load.alias("load"))
-        loads.write.parquet(f"{self.path}.changes/{change}", partitionBy=[_MONTH, "load"])
-        for month in _month_names(self._changes, change):
-            self._live.make_folder(month)
-            for number, part in enumerate(self._changes.matches(f"{change}/{month}/*/part-*")):
-                name = f"{month}/load-{change}-{number}.parquet"
-                self._changes.rename(part, name, into=self._live)
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as further files."""
+        self._complete_last_change()
+        rows.select(*self._schema.names).write.parquet(self.path, "append", partitionBy=_MONTH)
 
     def replace(
         self, rows: DataFrame, months: Iterable[int | None] | None = None, file_rows: int = 0

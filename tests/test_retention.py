@@ -3,9 +3,14 @@
 from datetime import date
 from pathlib import Path
 
-from faultline.functions.times import DAY, day_of
+from faultline.functions.times import DAY
 from faultline.plans.maintenance.failure_tables import monthly_table, with_month
-from faultline.plans.maintenance.retention import FailureArchive, compact, compact_failure_table
+from faultline.plans.maintenance.retention import (
+    FailureArchive,
+    append_by_load_day,
+    compact,
+    compact_failure_table,
+)
 from faultline.schemas import STORED_FAILURES
 from faultline.sinks.month_folders import MonthFolders
 from tests.helpers import assert_rows, at, frame, sql_rows, stopping_before_commit
@@ -34,7 +39,7 @@ def test_only_months_with_too_many_or_too_large_files_are_rewritten(spark, tmp_p
     scattered = [(time, "1", 1.0, None, MAR + n * DAY) for time in (JAN, None) for n in range(25)]
     rows = [*scattered, (FEB, "2", 0.0, 0.0, MAR), *[(MAR, "3", float("nan"), 0.0, MAR)] * 200]
     table = MonthFolders(spark, f"{tmp_path}/table", STORED_FAILURES)
-    table.append_apart(with_month(frame(spark, rows, STORED_FAILURES)), day_of("loaded_at"))
+    append_by_load_day(table, frame(spark, rows, STORED_FAILURES))
     february = set(Path(table.path).glob("year_month=202002/*"))
 
     assert set(compact(table, max_file_rows=10)) == {202001, 202003, None}
