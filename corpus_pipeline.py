@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
-return rows of ``docs`` with their columns unchanged.
+return rows of ``docs`` with their columns unchanged, whatever extra columns are called. Every stage
+reads texts of any length in full, takes rows with null or repeated ids for separate documents, and
+gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +17,42 @@ from faultline.llm.tables import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a compression classifier, fitted on the folder's labels, rejects."""
+    """Drop the documents that a compression classifier, fitted on the folder's labels, rejects.
+
+    Null and empty texts go. Repeated rows share their fate, and without labels all others stay.
+    """
     return drop_low_quality(docs, train_quality(docs, sf_dir), threshold=0.3)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that differ only in white space."""
+    """Keep the first of the documents that differ only in white space.
+
+    First is the smallest id, with null last. A null text is empty, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of close SimHash fingerprints."""
+    """Keep the first document of each group of close SimHash fingerprints.
+
+    First is the smallest id, with null last. Null and wordless texts are in one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice is two equal rows."""
+    """Bring the sources to their weights. A document that is taken twice is two equal rows.
+
+    Null is a source of its own. Repeated rows each count, and texts without a word are not taken.
+    """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), total_share=1.0, max_copies=3)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences and return each piece with its ids."""
+    """Cut the documents' tokens into sequences and return each piece with its ids.
+
+    Every row is packed, repeated ones too, and a null or empty text is just the end id.
+    """
     return pack_pieces(docs)
 
 
