@@ -4,6 +4,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from faultline.operators.joins import fits_broadcast
 from faultline.workspace import materialize, session_settings, unique_name
@@ -17,6 +18,9 @@ _STEP_SETTINGS = {
 }
 _PIECES_PER_PARTITION = 8
 _MIN_ROWS_PER_PIECE = 64
+_FIELD_BYTES = 8
+# Spark's broadcast threshold is on compressed files. Decoded, a broadcast may be this much larger.
+_MAX_EXPANSION = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -61,12 +65,13 @@ def with_summary(
 
     ``summary`` is a stored table with one row per ``key`` and the ``count`` of rows that have it.
     Those counts tell the hot keys without a pass over ``rows``. A hot key is joined in pieces,
-    each of which takes its rows from some of the input partitions.
+    each of which takes its rows from some of the input partitions. The summary is broadcast only
+    if its decoded size allows that, and ``rows`` never are.
     """
     joint, slot, pieces, salt = map(unique_name, ("key", "slot", "pieces", "salt"))
     values = F.struct(*[column for column in summary.columns if column != "key"]).alias(name)
     sides = rows.withColumn(joint, key), summary.select(F.col("key").alias(joint), values)
-    if fits_broadcast(summary):
+    if _is_small(summary):
         return sides[0].join(F.broadcast(sides[1]), joint, how).drop(joint)
 
     hot = F.broadcast(_hot_slots(summary).toDF(slot, pieces))
@@ -74,7 +79,27 @@ def with_summary(
     count = F.coalesce(pieces, F.lit(1))
     left = left.withColumn(salt, F.spark_partition_id() % count).drop(slot, pieces)
     right = right.select(joint, name, F.explode(F.sequence(F.lit(0), count - 1)).alias(salt))
-    return left.join(right, [joint, salt], how).drop(joint, salt)
+    # Without the hint, Spark would broadcast either side by the size of its compressed files.
+    return left.join(right.hint("merge"), [joint, salt], how).drop(joint, salt)
+
+
+def _is_small(stored: DataFrame) -> bool:
+    """Whether a table can be broadcast. Similar texts shrink a thousandfold in a file."""
+    if not fits_broadcast(stored):
+        return False
+    row_bytes = sum(_value_bytes(stored[field.name], field.dataType) for field in stored.schema)
+    (decoded,) = stored.coalesce(1).agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return decoded <= _MAX_EXPANSION * stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """The bytes that a number, a text or a struct of them takes in a row."""
+    size = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, (BinaryType, StringType)):
+        return size + F.zeroifnull(F.octet_length(value))
+    return size
 
 
 def _hot_slots(summary: DataFrame) -> DataFrame:

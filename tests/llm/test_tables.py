@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from faultline.llm.files import create_file
 from faultline.llm.tables import store, with_summary
+from faultline.operators.joins import fits_broadcast
+from faultline.workspace import session_settings
 
 
 def test_a_hot_key_gets_its_summary_in_many_tasks(spark, at_scale):
@@ -16,6 +18,19 @@ def test_a_hot_key_gets_its_summary_in_many_tasks(spark, at_scale):
     assert sum(counts) == 20_000**2 + 20_000 and sum(sizes) == 40_000 and max(sizes) < 10_000
 
 
+@pytest.mark.parametrize(("key_bytes", "is_broadcast"), [(10, True), (100_000, False)])
+def test_keys_that_are_small_only_when_compressed_are_not_broadcast(spark, key_bytes, is_broadcast):
+    rows = store(spark.range(200).selectExpr(f"concat(repeat('a', {key_bytes}), id) AS text"))
+    key = F.struct("text")
+    summary = store(rows.groupBy(key.alias("key")).count())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert fits_broadcast(rows) and fits_broadcast(summary)
+        counts = with_summary(rows, key, summary, "found", "inner").select("found.count")
+        assert counts.collect() == [(1,)] * 200
+    final_plan = counts._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert ("SortMergeJoin" not in final_plan) == is_broadcast
+
+
 def test_only_a_finished_attempt_leaves_a_file(tmp_path):
     path = tmp_path / "folder" / "data.gz"
     with pytest.raises(InterruptedError), create_file(path.as_uri()) as file:
