@@ -162,15 +162,18 @@ def _build_dictionaries(examples: Sequence[Sequence[bytes]], max_bytes: int) ->
         return _passages(b"\n".join(line for line in text.split(b"\n") if line not in shared))
 
     classes = [[part for text in texts for part in own_passages(text)] for texts in examples]
-    size = max(_MIN_DICTIONARY_BYTES, min(max_bytes, *(sum(map(len, c)) for c in classes)))
+    # With room for only half of its class, a dictionary has to keep what is typical of it.
+    size = max(_MIN_DICTIONARY_BYTES, min(max_bytes, *(sum(map(len, c)) // 2 for c in classes)))
     return tuple(_build_dictionary(passages, size) for passages in classes)
 
 
 def _build_dictionary(passages: list[bytes], size: int) -> bytes:
-    if len(passages) < _MIN_TRAINING_PASSAGES or sum(map(len, passages)) < size:
-        return b"".join(passages)[:size]
+    text = b"".join(passages)[:size]
+    if len(passages) < _MIN_TRAINING_PASSAGES or len(text) < size:
+        return text
     trained = zstandard.train_dictionary(size, passages, k=200, d=8, split_point=1.0, level=_LEVEL)
-    return trained.as_bytes()
+    # Given little text, the builder can stop at a tenth of the size. Plain text fills the rest.
+    return (trained.as_bytes() + text)[:size]
 
 
 def _evidence(texts: Iterable[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:

@@ -66,6 +66,11 @@ def test_a_few_tiny_examples_are_enough_to_fit(spark, odd_docs):
     assert scored.count() == len(ODD_DOCUMENTS)
 
 
+def test_a_class_with_little_text_gets_as_large_a_dictionary_as_the_other(spark, sample_dir):
+    bad, good = train_quality(read_table(spark, sample_dir, "documents"), sample_dir).dictionaries
+    assert len(bad) == len(good) > 0
+
+
 def test_held_out_labels_are_predicted_and_never_used(spark, sample_dir, tmp_path):
     truth = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
     scored = quality_scores(spark, sample_dir).toPandas()
