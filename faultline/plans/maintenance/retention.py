@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.months import Month
 from faultline.functions.times import day_of, time_literal
 from faultline.plans.fleet import count_failures, sum_failures
 from faultline.plans.maintenance.failure_tables import monthly_table, with_month
@@ -38,7 +39,10 @@ class FailureArchive:
         limit = time_literal(cutoff)
         is_old = F.col("log_date") < limit
         has_expired = is_old | (F.isnull("log_date") & (F.col("loaded_at") < limit))
-        expired = self.live.read().where(has_expired).withColumn("run", F.lit(run))
+        # This lets the scan skip the folders of later months.
+        month = F.col("year_month")
+        may_expire = month.isNull() | (month <= Month(cutoff.year, cutoff.month).number)
+        expired = self.live.read().where(may_expire & has_expired).withColumn("run", F.lit(run))
         self._rows.replace_partitions(expired, [run])
         counts = count_failures(self._rows.read([run]), "year_month", "sensor_id", "run")
         self._counts.replace_partitions(counts, [run])

@@ -35,6 +35,20 @@ def test_a_stopped_run_and_other_cutoffs_archive_each_row_once(spark, tmp_path):
     assert_rows(archive.summary(), [(202001, "1", 2), (None, None, 1)])
 
 
+def test_archiving_opens_no_file_of_a_month_after_the_cutoff(spark, tmp_path):
+    rows = [(time, "1", 1.0, 1.0, MAR) for time in (JAN, FEB, FEB + DAY, MAR)]
+    live = monthly_table(spark, f"{tmp_path}/live")
+    live.replace(with_month(frame(spark, rows, STORED_FAILURES)))
+    # March is deliberately made unreadable.
+    (march,) = tmp_path.glob("live/*/year_month=202003/*.parquet")
+    march.write_bytes(bytes(march.stat().st_size))
+
+    archive = FailureArchive(spark, live, f"{tmp_path}/archive")
+    archive.expire(date(2020, 2, 16))
+    assert_rows(archive.rows().drop("year_month"), rows[:2])
+    assert_rows(live.read([202002]).drop("year_month"), rows[2:3])
+
+
 def test_only_months_with_too_many_or_too_large_files_are_rewritten(spark, tmp_path):
     scattered = [(time, "1", 1.0, None, MAR + n * DAY) for time in (JAN, None) for n in range(25)]
     rows = [*scattered, (FEB, "2", 0.0, 0.0, MAR), *[(MAR, "3", float("nan"), 0.0, MAR)] * 200]
