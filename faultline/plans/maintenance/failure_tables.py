@@ -13,6 +13,7 @@ from faultline.functions.times import day_of, time_literal
 from faultline.operators.joins import skew_safe_join
 from faultline.plans.fleet import attributable
 from faultline.schemas import FAILURE
+from faultline.sinks.layout import in_few_files
 from faultline.sinks.month_folders import MonthFolders
 from faultline.sinks.versioned import VersionedTable
 from faultline.sources.dataset import Dataset
@@ -101,7 +102,7 @@ def insert_new_failures(table: VersionedTable, incoming: DataFrame) -> DataFrame
         .drop("is_stored")
         .transform(with_month)
     )
-    table.append(new_rows)
+    table.append(in_few_files(new_rows, "year_month"))
     return new_rows
 
 
@@ -112,9 +113,10 @@ def replace_month(table: MonthFolders, log_lines: DataFrame, month: Month) -> No
 
 def _add_up_days(days: DataFrame) -> DataFrame:
     greatest = ("max_temperature", "max_vibration", "last_loaded_at")
-    return days.groupBy("year_month", "sensor_id", "log_day").agg(
+    totals = days.groupBy("year_month", "sensor_id", "log_day").agg(
         F.sum("failures").alias("failures"), *[F.max(name).alias(name) for name in greatest]
     )
+    return in_few_files(totals, "year_month")
 
 
 def refresh_summary(summary: VersionedTable, failures: DataFrame, loaded_in: Month) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from faultline.functions.months import year_month
 from faultline.operators.joins import skew_safe_join
 from faultline.plans.fleet import assignments, count_failures, machines
+from faultline.sinks.layout import in_few_files
 from faultline.sources.dataset import Dataset, FleetTables
 from faultline.workspace import materialize, new_folder, run_together
 
@@ -52,7 +53,7 @@ def publish_mart(tables: FleetTables, folder: str) -> Mart:
     def write_facts() -> DataFrame:
         keyed = skew_safe_join(tables.failures, sensors, "sensor_id", "left").drop("sensor_id")
         facts = keyed.fillna(UNKNOWN, "sensor_key").select("*", year_month("log_date"))
-        return write("failure_facts", facts, "year_month")
+        return write("failure_facts", in_few_files(facts, "year_month"), "year_month")
 
     def write_bridge() -> DataFrame:
         return write("sensor_machines", _bridge(tables.sensor_map, sensors, listed))

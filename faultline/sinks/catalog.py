@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from faultline.functions.months import Month, year_month
 from faultline.schemas import FAILURE
-from faultline.sinks.layout import LOADED_TABLES, LOG_TABLE, column_types, from_text, to_text
+from faultline.sinks.layout import (
+    LOADED_TABLES,
+    LOG_TABLE,
+    column_types,
+    from_text,
+    in_few_files,
+    to_text,
+)
 from faultline.sinks.store import refuse_existing
 from faultline.sources.dataset import FleetTables
 from faultline.workspace import new_folder, run_together, unique_name
@@ -81,8 +88,7 @@ class CatalogStore:
         if self._all_text:
             log = to_text(log)
         else:
-            # Otherwise every task would leave a small file in every month that it has a row of.
-            log = log.select("*", year_month("log_date")).hint("rebalance", "year_month")
+            log = in_few_files(log.select("*", year_month("log_date")), "year_month")
         stored = zip(LOADED_TABLES, tables._replace(failures=log))
         run_together(log.sparkSession, *[partial(self._database.append, *pair) for pair in stored])
 

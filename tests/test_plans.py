@@ -3,12 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultline.plans.ingest.deliveries import clean_log
 from faultline.plans.quality.profiles import profile_missing_zero
 from faultline.plans.reports.monthly import total_failures
 from faultline.plans.reports.rankings import top_equipment_per_group
 from faultline.plans.reports.trends import level_mix_by_equipment
+from faultline.sinks.layout import in_few_files
 from faultline.workspace import materialize, session_settings, shared_folder
 
 
@@ -45,6 +47,20 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 3, Partial" in plan_of(top_equipment_per_group)
 
 
+@pytest.mark.parametrize(("adaptive", "files_of_small_folder"), [("true", 1), ("false", 16)])
+def test_a_large_folder_is_never_left_to_one_task(spark, tmp_path, adaptive, files_of_small_folder):
+    ids = spark.range(200_000, numPartitions=16)
+    rows = ids.select(F.xxhash64("id").alias("value"), (F.col("id") % 1000 > 0).alias("large"))
+    settings = {
+        "spark.sql.adaptive.enabled": adaptive,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+    }
+    with session_settings(spark, settings):
+        in_few_files(rows, "large").write.parquet(f"{tmp_path}/table", partitionBy="large")
+    assert len(list(tmp_path.glob("table/large=false/*.parquet"))) == files_of_small_folder
+    assert len(list(tmp_path.glob("table/large=true/*.parquet"))) > 4
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in name for name in materialize(spark.range(3)).inputFiles())
