@@ -5,14 +5,16 @@ both, and what the good one saves per byte of text is the evidence that logistic
 into a probability. Texts are compressed in short passages, because further into a long text the
 compressor would learn from the text itself and no longer from the dictionary.
 
-A saving near zero has two causes: a text too short to tell, or one so repetitive that any
-dictionary reduces it to nothing. Calibration therefore also sees how far the text shrank at all.
+A very repetitive text saves nothing, because any dictionary reduces it to nothing. Calibration
+therefore also sees how far the text shrank at all. And as a few bytes can be saved by chance, the
+score of a short text is drawn towards a learned prior.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,10 @@ _PASSAGE_BYTES = 512
 _MIN_DICTIONARY_BYTES = 1 << 10
 # Less text than this is too little for the dictionary builder, and is a dictionary as it stands.
 _MIN_TRAINING_PASSAGES = 8
+# An example with fewer passages is repeated up to this many, so that long ones don't drown it.
+_PASSAGES_PER_EXAMPLE = 32
+# At this length, a text's own evidence and the prior count alike.
+_PRIOR_BYTES = 128
 _FOLDS = 3
 _RIDGE = 1e-3
 _NEWTON_STEPS = 100
@@ -88,7 +94,8 @@ def fit_quality_model(
     counts = Counter(dict(marked.groupBy("label").count().collect()))
     examples = _draw_examples(texts, marked, counts, max_examples, max_example_bytes)
     if not all(examples):
-        return QualityModel((b"", b""), (np.log((counts[GOOD] + 1) / (counts[BAD] + 1)), 0.0, 0.0))
+        log_odds = np.log((counts[GOOD] + 1) / (counts[BAD] + 1))
+        return QualityModel((b"", b""), (log_odds, log_odds, 0.0, 0.0))
     weights = _calibrate(_unseen_evidence(examples, dictionary_bytes), counts)
     return QualityModel(_build_dictionaries(examples, dictionary_bytes), weights)
 
@@ -158,18 +165,22 @@ def _build_dictionaries(examples: Sequence[Sequence[bytes]], max_bytes: int) ->
     # Lines found in both classes are boilerplate, which would favour the dictionary it lands in.
     shared = set.intersection(*({*b"\n".join(texts).split(b"\n")} for texts in examples))
 
-    def own_passages(text: bytes) -> Iterator[bytes]:
-        return _passages(b"\n".join(line for line in text.split(b"\n") if line not in shared))
+    def own_passages(text: bytes) -> list[bytes]:
+        own = list(_passages(b"\n".join(line for line in text.split(b"\n") if line not in shared)))
+        return own * max(1, _PASSAGES_PER_EXAMPLE // max(1, len(own)))
 
-    classes = [[part for text in texts for part in own_passages(text)] for texts in examples]
-    # With room for only half of its class, a dictionary has to keep what is typical of it.
-    size = max(_MIN_DICTIONARY_BYTES, min(max_bytes, *(sum(map(len, c)) // 2 for c in classes)))
+    # The builder picks from one stretch of its input at a time, so the examples are interleaved.
+    classes = [sorted(chain(*map(own_passages, texts)), key=zlib.crc32) for texts in examples]
+    # With about a passage per example of the smaller class, a dictionary keeps what is typical.
+    room = min(sum(map(len, passages)) for passages in classes) // _PASSAGES_PER_EXAMPLE
+    size = max(_MIN_DICTIONARY_BYTES, min(max_bytes, room))
     return tuple(_build_dictionary(passages, size) for passages in classes)
 
 
 def _build_dictionary(passages: list[bytes], size: int) -> bytes:
-    text = b"".join(passages)[:size]
-    if len(passages) < _MIN_TRAINING_PASSAGES or len(text) < size:
+    distinct = dict.fromkeys(passages)
+    text = b"".join(distinct)[:size]
+    if len(distinct) < _MIN_TRAINING_PASSAGES or len(text) < size:
         return text
     trained = zstandard.train_dictionary(size, passages, k=200, d=8, split_point=1.0, level=_LEVEL)
     # Given little text, the builder can stop at a tenth of the size. Plain text fills the rest.
@@ -177,7 +188,7 @@ def _build_dictionary(passages: list[bytes], size: int) -> bytes:
 
 
 def _evidence(texts: Iterable[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
-    """Per text: a constant, the good dictionary's saving per byte, and the size left per byte."""
+    """Per byte of prior and text: the prior, the text, the good dictionary's saving, the rest."""
     compressors = [
         zstandard.ZstdCompressor(
             _LEVEL,
@@ -190,10 +201,11 @@ def _evidence(texts: Iterable[bytes], dictionaries: Sequence[bytes]) -> np.ndarr
 
     def sizes(text: bytes) -> list[int]:
         compressed = (sum(map(len, map(c.compress, _passages(text)))) for c in compressors)
-        return [max(1, len(text)), *compressed]
+        return [len(text), *compressed]
 
     plain, bad, good = np.array(list(map(sizes, texts)), float).reshape(-1, 3).T
-    return np.stack([plain, bad - good, np.minimum.reduce([plain, bad, good])], 1) / plain[:, None]
+    prior, left = np.full_like(plain, _PRIOR_BYTES), np.minimum.reduce([plain, bad, good])
+    return np.stack([prior, plain, bad - good, left], 1) / (prior + plain)[:, None]
 
 
 def _unseen_evidence(examples: Sequence[list[bytes]], dictionary_bytes: int) -> list[np.ndarray]:
@@ -217,7 +229,9 @@ def _calibrate(evidence: Sequence[np.ndarray], counts: Counter) -> tuple[float,
     shares = np.array([counts[BAD], counts[GOOD]]) / counts.total()
     importance = np.repeat(shares * drawn.sum() / drawn, drawn)
     targets = np.repeat([1 / (drawn[BAD] + 2), 1 - 1 / (drawn[GOOD] + 2)], drawn)
-    inputs = np.concatenate(evidence)
+    # One example without text holds the prior at the share of good labels if no text is short.
+    inputs = np.concatenate([*evidence, _evidence([b""], (b"", b""))])
+    importance, targets = np.append(importance, 1), np.append(targets, shares[GOOD])
     weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         chance = _logistic(inputs @ weights)

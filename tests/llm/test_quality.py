@@ -35,6 +35,13 @@ def test_the_whole_text_counts(spark, model):
     assert_rows(score_quality(docs, model).select("doc_id", "predicted"), enumerate([1, 0, 1, 0]))
 
 
+def test_a_few_bytes_say_less_than_a_page(spark, model):
+    good, bad = LONG_TEXT[:3000], shouted(LONG_TEXT[:3000])
+    docs = numbered(spark, [bad, bad[:25], good[:25], good])
+    ranked = score_quality(docs, model).orderBy("score").collect()
+    assert [row.doc_id for row in ranked] == [0, 1, 2, 3]
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     scored = score_quality(odd_docs, model).select("doc_id", "text", "score", "predicted").collect()
     assert len(scored) == len(ODD_DOCUMENTS)
