@@ -3,7 +3,7 @@
 import pytest
 
 from faultline.schemas import WHOLE_FILES
-from faultline.sources.archive import restore_export_files, restore_log_files
+from faultline.sources.archive import restore_export_files, restore_log_files, with_archived_file_id
 from faultline.sources.equipment_list import parse_equipment_lists
 from faultline.sources.failure_log import clean_lines, read_log_files, scrub_lines
 from faultline.sources.files import read_whole_files
@@ -72,6 +72,27 @@ def test_a_restored_export_can_be_repaired_by_hand(spark, tmp_path):
     assert_rows(rows.select("code"), [("A",)])
 
 
+def test_many_exports_keep_their_ids_in_one_folder_and_are_read_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = [(number, f"saída {number}") for number in range(-2, 40 * cores)] + [(1, "again")]
+    folder = restore_export_files(frame(spark, files, WHOLE_FILES), f"{tmp_path}/a b", True)
+    assert sum(path.is_dir() for path in tmp_path.glob("a b/*")) == 1
+    texts = read_whole_files(spark, folder)
+    assert len(texts.inputFiles()) <= cores
+    assert_rows(with_archived_file_id(texts), [(number, f"{text}\r\n") for number, text in files])
+    with pytest.raises(Exception, match="already exists"):
+        restore_export_files(frame(spark, files, WHOLE_FILES), folder)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_exports_are_restored_alike_on_any_file_system(spark, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr("faultline.sinks.filesystem.Folder.mounted_path", None)
+    files = frame(spark, [(-7, "ã\n"), (10, ""), (11, None)], WHOLE_FILES)
+    texts = read_whole_files(spark, restore_export_files(files, f"{tmp_path}/lists", True))
+    assert_rows(with_archived_file_id(texts), [(-7, "ã\n\r\n"), (10, "\r\n"), (11, "\r\n")])
+
+
 def test_each_sensor_map_is_read_by_its_own_header(spark):
     texts = [
         "\ufeffequipment_id;sensor_id\r\n1;10 \r\n\r\n2\r\nNA;010",
