@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.parts import Parts
 from faultline.workspace import materialize
 
 # Several pieces per shuffle partition even out the pieces that hash to the same one.
@@ -65,6 +66,7 @@ def skew_safe_join(
     on: str | Sequence[str],
     how: Literal["inner", "left"] = "inner",
     hot: Literal["left", "right", "both"] | HotKeys = "left",
+    in_parts: bool = False,
 ) -> DataFrame:
     """Return the rows of ``left.join(right, on, how)``, whatever share of them one key holds.
 
@@ -72,12 +74,14 @@ def skew_safe_join(
     :class:`HotKeys`. If an input is small enough, Spark broadcasts it and no key is gathered
     anywhere. Otherwise the rows of hot keys are salted, and only their partners on the other side
     are replicated. The salt is a hash of the row, so materialize a hot side whose values a retry
-    could change, such as floating-point sums.
+    could change, such as floating-point sums. ``in_parts`` sizes the tasks of such a join by the
+    number of left rows, at the cost of a pass to count them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
 
+    parts = Parts(left, *keys) if in_parts else None
     right = right.dropna(subset=keys)
     if isinstance(hot, HotKeys):
         left_hot, right_hot = hot.pieces, None
@@ -94,6 +98,8 @@ def skew_safe_join(
         left = _replicate(left, keys, right_hot, "_right_salt")
         salts.append("_right_salt")
 
+    if parts is not None:
+        left, right = (parts.deal(side, *keys, *salts) for side in (left, right))
     joined = left.join(right, keys + salts, how)
     if right_hot is not None:
         # A key that is hot on the right has matches, so a replica that met none is no orphan.

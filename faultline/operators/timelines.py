@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.times import DAY, MICROSECOND, epoch_micros, time_cell
+from faultline.operators.parts import Parts
 
 # Slices are this many times as long as the overlap between them.
 _SLICE_TO_OVERLAP = 8
@@ -62,19 +63,23 @@ def as_of_join(
 ) -> DataFrame:
     """Add the ``value`` of the key's latest change at or before each instant, however old.
 
-    ``changes`` has one row per key and time, and its ``value`` is never null.
+    ``changes`` has one row per key and time, and its ``value`` is never null. Both inputs are read
+    several times, so materialize costly ones.
     """
     day = time_cell(time, DAY).alias("_slice")
     probes = instants.select("*", day, F.lit(True).alias("_probe"))
     timeline = probes.unionByName(changes.select(key, time, value, day), allowMissingColumns=True)
+    parts = Parts(timeline, key, "_slice")
 
     earlier_days = (
         Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     changed_at = F.when(F.col("_probe").isNull(), F.col(time))
     openings = (
-        timeline.groupBy(key, "_slice")
+        parts.deal(timeline, key, "_slice")
+        .groupBy(key, "_slice")
         .agg(F.max_by(value, changed_at).alias(value))
+        .transform(parts.deal, key)
         .withColumn(value, F.last(value, ignorenulls=True).over(earlier_days))
         .where(F.col(value).isNotNull())
     )
@@ -87,6 +92,7 @@ def as_of_join(
     )
     return (
         timeline.unionByName(openings, allowMissingColumns=True)
+        .transform(parts.deal, "_slice", key)
         .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
         .where("_probe")
         .select(*instants.columns, value)

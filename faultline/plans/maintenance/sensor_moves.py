@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from faultline.functions.months import year_month
 from faultline.functions.times import DAY, HOUR, day_of, in_units, is_plausible, time_literal
 from faultline.operators.joins import skew_safe_join, without_keys
+from faultline.operators.parts import Parts
 from faultline.operators.ranking import running_totals
 from faultline.operators.timelines import as_of_join, equal_runs
 from faultline.plans.fleet import assignments, attributable, count_failures, sum_failures
@@ -69,29 +70,36 @@ def assignment_periods(moves: DataFrame) -> DataFrame:
     )
 
 
+def _sum_in_parts(counts: DataFrame, *keys: str) -> DataFrame:
+    """The sum of ``failures`` per key, for keys that are too many for a scan task to hold."""
+    return Parts(counts, *keys).fold(counts, keys, F.sum("failures").alias("failures"))
+
+
 def charge_failures(failures: DataFrame, moves: DataFrame, sensor_map: DataFrame) -> DataFrame:
     """Monthly failures per machine that the sensor served at the time.
 
     The stored map decides for failures before a sensor's first move. These are the great majority
     and need no ordering: their number is what the others leave of the sensor's monthly count.
     """
-    dated = failures.where("log_date IS NOT NULL").select("sensor_id", "log_date")
+    dated = failures.where("log_date IS NOT NULL")
+    dated = dated.selectExpr("sensor_id", "log_date", "1L AS failures")
     changes = materialize(
         _winning_moves(moves, "sensor_id", "moved_at").selectExpr(
             "sensor_id", "moved_at AS log_date", "struct(equipment_id) AS move"
         )
     )
     first_moves = changes.groupBy("sensor_id").agg(F.min("log_date").alias("first_move"))
-    after_move = skew_safe_join(dated, first_moves, "sensor_id").where("log_date >= first_move")
-    instants = materialize(count_failures(after_move, "sensor_id", "log_date"))
+    of_movers = skew_safe_join(dated, first_moves, "sensor_id", in_parts=True)
+    after_move = materialize(of_movers.where("log_date >= first_move").drop("first_move"))
+    instants = materialize(_sum_in_parts(after_move, "sensor_id", "log_date"))
     located = as_of_join(instants, changes, "sensor_id", "log_date", "move")
     decided = materialize(
         sum_failures(located, year_month("log_date"), "sensor_id", "move.equipment_id")
     )
 
-    all_counts = count_failures(dated, year_month("log_date"), "sensor_id")
+    all_counts = dated.select(year_month("log_date"), "sensor_id", "failures")
     deductions = decided.selectExpr("year_month", "sensor_id", "-failures")
-    rest = sum_failures(all_counts.union(deductions), "year_month", "sensor_id")
+    rest = _sum_in_parts(all_counts.union(deductions), "year_month", "sensor_id")
     by_map = skew_safe_join(
         rest.where("failures > 0"), assignments(sensor_map), "sensor_id", "left", hot="right"
     )
