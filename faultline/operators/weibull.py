@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.operators.joins import skew_safe_join
+from faultline.operators.parts import Parts
 from faultline.workspace import materialize
 
 # Depths in one bin differ by at most 0.1%. Doubles allow fewer than 45,000 such bins per key, and
@@ -26,17 +27,22 @@ _BISECTIONS = 30
 def fit_weibull(rows: DataFrame, key: str, value: str, min_values: int = 2) -> DataFrame:
     """``n_values``, ``shape`` and ``scale`` of each key whose positive values aren't all equal."""
     values = materialize(rows.select(key, F.col(value).alias("value")))
-    greatest = (
+    greatest = materialize(
         values.groupBy(key)
         .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("greatest"))
         .where((F.col("n") >= min_values) & (F.col("low") < F.col("greatest")))
         .select(key, "greatest")
     )
-    binned = (
+    placed = (
         skew_safe_join(values, greatest, key)
-        .withColumn("depth", F.expr("log1p((greatest - value) / value)"))
-        .groupBy(key, "greatest", F.floor(F.log("depth") / _BIN_WIDTH))
-        .agg(F.count("*").alias("n"), F.avg("depth").alias("depth"))
+        .selectExpr(key, "greatest", "1L AS n", "log1p((greatest - value) / value) AS depth")
+        .withColumn("bin", F.floor(F.log("depth") / _BIN_WIDTH))
+    )
+    parts, sums = Parts(placed, key, "bin"), [F.sum(name).alias(name) for name in ("n", "depth")]
+    binned = (
+        parts.fold(placed, [key, "greatest", "bin"], *sums)
+        .withColumn("depth", F.col("depth") / F.col("n"))
+        .transform(parts.deal, key)
         .groupBy(key, "greatest")
         .agg(F.collect_list(F.struct("n", "depth")).alias("bins"))
         .selectExpr(key, "greatest", "bins.n AS counts", "bins.depth AS depths")

@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.months import year_month
 from faultline.functions.readings import usable
-from faultline.functions.times import HOUR, epoch_micros, in_units
+from faultline.functions.times import HOUR, epoch_micros, in_units, time_cell
 from faultline.operators.joins import skew_safe_join
-from faultline.operators.sessions import cell_spans, link_spans
+from faultline.operators.parts import Parts
+from faultline.operators.sessions import link_spans
 from faultline.operators.timelines import trailing_sums
 from faultline.plans.fleet import attributable, count_failures, machine_days, on_machines
 from faultline.sources.dataset import Dataset
@@ -18,26 +19,40 @@ from faultline.workspace import materialize
 INCIDENT_GAP = timedelta(minutes=30)
 
 
-def _sensor_spans(failures: DataFrame, sensor_map: DataFrame, gap: timedelta) -> DataFrame:
-    """The failures of each machine, folded to one row per sensor and calendar cell."""
-    measures = F.count("*").alias("failures"), F.max(usable("temperature")).alias("max_temperature")
-    spans = cell_spans(attributable(failures), "sensor_id", "log_date", gap, *measures)
-    return on_machines(spans, sensor_map)
+def _extent() -> list[Column]:
+    return [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
 
 
-def _linked_cells(sensor_spans: DataFrame, gap: timedelta) -> DataFrame:
-    cells = sensor_spans.groupBy("equipment_id", "cell").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
+def _sensor_spans(
+    failures: DataFrame, sensor_map: DataFrame, gap: timedelta
+) -> tuple[DataFrame, Parts]:
+    """Each machine's failures as one row per sensor and calendar cell, and parts that fit them."""
+    events = attributable(failures).select(
+        "sensor_id",
+        time_cell("log_date", gap).alias("cell"),
+        *[F.col("log_date").alias(end) for end in ("started_at", "ended_at")],
+        F.lit(1).alias("failures"),
+        usable("temperature").alias("max_temperature"),
     )
-    return link_spans(cells, "equipment_id", gap)
+    parts = Parts(events, "sensor_id", "cell")
+    hottest = F.max("max_temperature").alias("max_temperature")
+    measures = *_extent(), F.sum("failures").alias("failures"), hottest
+    return on_machines(parts.fold(events, ["sensor_id", "cell"], *measures), sensor_map), parts
+
+
+def _linked_cells(sensor_spans: DataFrame, parts: Parts, gap: timedelta) -> DataFrame:
+    keys = "equipment_id", "cell"
+    cells = parts.deal(sensor_spans, *keys).groupBy(*keys).agg(*_extent())
+    return link_spans(parts.deal(cells, "equipment_id"), "equipment_id", gap)
 
 
 def find_incidents(
     failures: DataFrame, sensor_map: DataFrame, gap: timedelta = INCIDENT_GAP
 ) -> DataFrame:
     """One row per stretch of a machine's failures that no pause longer than ``gap`` interrupts."""
-    spans = materialize(_sensor_spans(failures, sensor_map, gap))
-    starts = _linked_cells(spans, gap).select("equipment_id", "cell", "session_start")
+    spans, parts = _sensor_spans(failures, sensor_map, gap)
+    spans = materialize(spans)
+    starts = _linked_cells(spans, parts, gap).select("equipment_id", "cell", "session_start")
     extent = F.max("ended_at").alias("ended_at"), F.sum("failures").alias("failures")
     hottest = F.max("max_temperature").alias("max_temperature")
     return (
@@ -60,7 +75,7 @@ def quiet_times(
     """Each ``pause`` between two incidents of a machine, and the start of the earlier incident."""
     in_order = Window.partitionBy("equipment_id").orderBy("started_at")
     return (
-        _linked_cells(_sensor_spans(failures, sensor_map, gap), gap)
+        _linked_cells(*_sensor_spans(failures, sensor_map, gap), gap)
         .select("equipment_id", "pause", F.lag("session_start").over(in_order).alias("started_at"))
         .where("pause IS NOT NULL")
     )

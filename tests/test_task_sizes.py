@@ -69,3 +69,11 @@ def test_failures_are_charged_in_parts_without_broadcasts(assert_divided, no_bro
 
 def test_failures_are_charged_in_parts(assert_divided):
     assert_divided("failures_by_assignment_time")
+
+
+def test_quiet_times_are_fitted_in_parts(assert_divided):
+    assert_divided("weibull_gap_fit")
+
+
+def test_incidents_are_found_in_parts(assert_divided):
+    assert_divided("failure_incidents")
