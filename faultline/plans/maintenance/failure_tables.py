@@ -11,6 +11,7 @@ from faultline.functions.months import DEFAULT_MONTH, Month, year_month
 from faultline.functions.readings import READINGS, nan_to_null, usable
 from faultline.functions.times import day_of, time_literal
 from faultline.operators.joins import skew_safe_join
+from faultline.operators.parts import Parts
 from faultline.plans.fleet import attributable
 from faultline.schemas import FAILURE
 from faultline.sinks.layout import in_few_files
@@ -31,9 +32,12 @@ def with_month(failures: DataFrame) -> DataFrame:
     return failures.select("*", year_month("log_date"))
 
 
-def _identity() -> list[Column | str]:
-    """The columns on which two rows must agree to be the same failure."""
-    return ["log_date", "sensor_id", *[nan_to_null(name).alias(name) for name in READINGS]]
+def _fold_copies(failures: DataFrame, *measures: Column) -> DataFrame:
+    """One row per different failure, with ``measures`` of the kind that ``Parts.fold`` takes."""
+    rows = failures.withColumns({name: nan_to_null(name) for name in READINGS})
+    # Spark would shuffle again after a shuffle by floating-point keys, but not by their hash.
+    rows = rows.withColumn("_hash", F.hash(*FAILURE.names))
+    return Parts(rows, "_hash").fold(rows, ["_hash", *FAILURE.names], *measures).drop("_hash")
 
 
 def _months_of(rows: DataFrame, time: str) -> list[int | None]:
@@ -92,12 +96,12 @@ def insert_new_failures(table: VersionedTable, incoming: DataFrame) -> DataFrame
     ``incoming`` has the columns of the table. Only the months that it touches are read.
     """
     stored = table.read(_months_of(incoming, "log_date"))
-    # One aggregation instead of an anti join: copies of a failure fold before the shuffle.
+    measures = F.min("loaded_at").alias("loaded_at"), F.bool_or("is_stored").alias("is_stored")
+    # One aggregation instead of an anti join, so that no task gets all copies of a failure.
     new_rows = materialize(
         stored.withColumn("is_stored", F.lit(True))
         .unionByName(incoming.withColumn("is_stored", F.lit(False)))
-        .groupBy(*_identity())
-        .agg(F.min("loaded_at").alias("loaded_at"), F.bool_or("is_stored").alias("is_stored"))
+        .transform(_fold_copies, *measures)
         .where("NOT is_stored")
         .drop("is_stored")
         .transform(with_month)
@@ -140,10 +144,12 @@ def refresh_summary(summary: VersionedTable, failures: DataFrame, loaded_in: Mon
 
 def without_repeats(failures: DataFrame) -> DataFrame:
     """One row per different failure, with its number of ``copies`` and when they were loaded."""
-    return failures.groupBy(*_identity()).agg(
-        F.count("*").alias("copies"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+    loads = "1L AS copies", "loaded_at AS first_loaded_at", "loaded_at AS last_loaded_at"
+    return _fold_copies(
+        failures.selectExpr(*FAILURE.names, *loads),
+        F.sum("copies").alias("copies"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
     )
 
 

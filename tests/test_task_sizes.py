@@ -77,3 +77,7 @@ def test_quiet_times_are_fitted_in_parts(assert_divided):
 
 def test_incidents_are_found_in_parts(assert_divided):
     assert_divided("failure_incidents")
+
+
+def test_repeats_are_folded_in_parts(assert_divided):
+    assert_divided("dedupe_failures")
