@@ -81,3 +81,7 @@ def test_incidents_are_found_in_parts(assert_divided):
 
 def test_repeats_are_folded_in_parts(assert_divided):
     assert_divided("dedupe_failures")
+
+
+def test_distinct_values_are_counted_in_parts(assert_divided):
+    assert_divided("profile_stored_columns")
